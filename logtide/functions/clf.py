@@ -4,10 +4,12 @@ A line looks like::
 
     27.19.74.143 - - [30/May/2013:17:38:20 +0800] "GET /static/x.gif HTTP/1.1" 200 1127
 
-Every expression here is a Spark built-in (string search, one small regex,
+Every expression here is a Spark built-in (string search, two small regexes,
 ``try_make_timestamp_ntz``), so parsing runs inside whole-stage code
 generation with no Python in the hot path and never throws on bad input:
 a line that cannot be parsed gets an ``error`` instead of failing the job.
+The expressions are small on purpose: ``operators.parse`` applies them in
+stages so that each one is evaluated once per line.
 
 Rules:
 
@@ -50,7 +52,6 @@ _STAMP = (
 )
 
 
-
 def month_number(abbrev: Column) -> Column:
     """Calendar number (1-12) of an English month abbreviation, null if unknown."""
     pairs = [x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m), F.lit(i))]
@@ -69,31 +70,36 @@ def parse_ip(line: Column) -> Column:
     return F.when(line.contains("- -"), before).otherwise(first_token)
 
 
-def _bracket(line: Column) -> Column:
+def bracket_text(line: Column) -> Column:
+    """Text between the first ``[`` and the first zone marker's ``]``, zone included."""
     return F.regexp_extract(line, _BRACKET, 1)
 
 
-def parse_zone(line: Column) -> Column:
+def zone_of_bracket(bracket: Column) -> Column:
     """Zone text such as ``+0800``, or the empty string when absent."""
-    b = _bracket(line)
-    return F.when(F.length(b) >= 5, F.substring(b, -5, 5)).otherwise(F.lit(""))
+    return F.when(F.length(bracket) >= 5, F.substring(bracket, -5, 5)).otherwise(F.lit(""))
+
+
+def stamp_of_bracket(bracket: Column) -> Column:
+    """Trimmed text before the zone: the ``d/MMM/yyyy:HH:mm:ss`` stamp."""
+    return java_trim(bracket.substr(F.lit(1), F.length(bracket) - 5))
 
 
-def stamp_text(line: Column) -> Column:
-    """Trimmed text between the first ``[`` and the first zone marker."""
-    b = _bracket(line)
-    return java_trim(b.substr(F.lit(1), F.length(b) - 5))
+def stamp_parts(stamp: Column) -> Column:
+    """``[day, month, year, hour, minute, second]`` of a well-shaped stamp, else null.
+
+    The regex pins the shape, so ``may`` or ``003`` give null; the calendar
+    check is left to ``parts_timestamp``.
+    """
+    return F.when(stamp.rlike(_STAMP), F.split(stamp, "[/:]"))
 
 
-def stamp_timestamp(stamp: Column) -> Column:
-    """Strictly read ``d/MMM/yyyy:HH:mm:ss`` as a ``timestamp_ntz``; null if invalid.
+def parts_timestamp(parts: Column) -> Column:
+    """The parts as a ``timestamp_ntz``; null for impossible dates such as 30 February.
 
-    The regex pins the shape (so ``may`` or ``003`` are rejected), and
-    ``try_make_timestamp_ntz`` rejects impossible dates such as day 32 or
-    30 February. No time zone is involved, so the wall clock is kept.
+    No time zone is involved, so the wall clock is kept.
     """
-    parts = F.split(stamp, "[/:]")
-    ts = F.try_make_timestamp_ntz(
+    return F.try_make_timestamp_ntz(
         F.get(parts, 2).try_cast("int"),
         month_number(F.get(parts, 1)),
         F.get(parts, 0).try_cast("int"),
@@ -101,7 +107,18 @@ def stamp_timestamp(stamp: Column) -> Column:
         F.get(parts, 4).try_cast("int"),
         F.get(parts, 5).try_cast("int"),
     )
-    return F.when(stamp.rlike(_STAMP), ts)
+
+
+def parts_compact(parts: Column) -> Column:
+    """The parts written as ``yyyyMMddHHmmss`` text, with no zone conversion."""
+    return F.concat(
+        F.get(parts, 2),
+        F.lpad(month_number(F.get(parts, 1)).cast("string"), 2, "0"),
+        F.lpad(F.get(parts, 0), 2, "0"),
+        F.get(parts, 3),
+        F.get(parts, 4),
+        F.get(parts, 5),
+    )
 
 
 def request_bounds(line: Column) -> tuple[Column, Column]:
@@ -135,8 +152,3 @@ def tail_token(tail: Column, n: int) -> Column:
 
 def has_two_tokens(tail: Column) -> Column:
     return F.instr(tail, " ") > 0
-
-
-def format_compact(ts: Column) -> Column:
-    """``timestamp_ntz`` as ``yyyyMMddHHmmss`` text."""
-    return F.date_format(ts, "yyyyMMddHHmmss")

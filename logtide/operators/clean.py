@@ -5,7 +5,7 @@ or an avatar-server call. Its URL is the request with one ``GET /`` or
 ``POST /`` prefix and one `` HTTP/1.1`` suffix removed. Status and traffic
 play no role, so error responses are hits, and repeated lines stay.
 
-``classify`` computes, in a single projection, everything the batch and
+``classify`` computes, in one pass, everything the batch and
 streaming jobs need from a raw line: the parsed fields, the URL, and the
 ``outcome`` of the line (``hit``, ``static`` or ``rejected``). Jobs that
 need several outputs (hits, rejects, KPIs) derive them from that one
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions import urls
-from logtide.operators.parse import parse_access_log, parsed_columns
+from logtide.operators.parse import parse_access_log
 
 HIT = "hit"
 STATIC = "static"
@@ -47,21 +47,21 @@ def hits_from_parsed(parsed: DataFrame) -> DataFrame:
 
 
 def classify(raw: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse, clean and label every raw line in one projection.
+    """Parse, clean and label every raw line in one pass.
 
     Output: the input columns, then ``ip``, ``time``, ``url``, ``error`` and
     ``outcome``. ``url`` is set for hits only; ``error`` for rejected lines.
     """
-    p = parsed_columns(F.col(line_col))
-    static = urls.is_static(p["request"])
-    outcome = F.when(p["error"].isNotNull(), F.lit(REJECTED)).when(static, F.lit(STATIC)).otherwise(F.lit(HIT))
-    is_hit = p["error"].isNull() & ~static
-    return raw.select(
+    p = parse_access_log(raw, line_col, keep_line=True)
+    static = urls.is_static(F.col("request"))
+    is_hit = F.col("error").isNull() & ~static
+    outcome = F.when(F.col("error").isNotNull(), F.lit(REJECTED)).when(static, F.lit(STATIC)).otherwise(F.lit(HIT))
+    return p.select(
         *[F.col(c) for c in raw.columns],
-        p["ip"].alias("ip"),
-        p["time"].alias("time"),
-        F.when(is_hit, urls.request_url(p["request"])).alias("url"),
-        p["error"].alias("error"),
+        "ip",
+        "time",
+        F.when(is_hit, urls.request_url(F.col("request"))).alias("url"),
+        "error",
         outcome.alias("outcome"),
     )
 
@@ -78,12 +78,12 @@ def kpi_inputs(raw: DataFrame, line_col: str = "line", marker: str = urls.REGIST
     every log day of the input shows up in the KPIs even when no line of
     it is a hit, without a separate scan or join.
     """
-    p = parsed_columns(F.col(line_col))
-    is_hit = p["error"].isNull() & ~urls.is_static(p["request"])
-    url = urls.request_url(p["request"])
-    return raw.select(
+    p = parse_access_log(raw, line_col)
+    is_hit = F.col("error").isNull() & ~urls.is_static(F.col("request"))
+    url = urls.request_url(F.col("request"))
+    return p.select(
         F.col("logdate"),
-        F.when(is_hit, p["ip"]).alias("key_ip"),
+        F.when(is_hit, F.col("ip")).alias("key_ip"),
         is_hit.cast("int").alias("is_hit"),
         (is_hit & urls.is_registration(url, marker)).cast("int").alias("is_reg"),
     )
