@@ -12,18 +12,23 @@ old row can only collide with a new one inside a touched day.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators.detail import merge_detail, project_detail
 from logtide.schemas import DETAIL, DETAIL_COLUMNS
-from logtide.session import path_exists, remove_own_folder, work_dir
+from logtide.session import list_names, path_exists, remove_own_folder, work_dir
 from logtide.sources.writes import overwrite_partitions, stage
 
 # Above this many distinct touched days the merge reads the whole table
 # instead of listing the days in a partition filter; results are the same.
 MAX_LISTED_DAYS = 5000
 
+# Folder value that Spark writes for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_detail(spark: SparkSession, path: str) -> DataFrame:
     """The detail table at ``path`` (empty if it has never been written)."""
@@ -46,18 +51,29 @@ def day_filter(days: list) -> F.Column:
     return cond
 
 
+def staged_days(spark: SparkSession, folder: str) -> list:
+    """The ``day`` partitions of a staged folder, read from its listing (null for the default one)."""
+    days = []
+    for name in list_names(spark, folder):
+        if name.startswith("day="):
+            value = unquote(name[len("day=") :])
+            days.append(None if value == NULL_PARTITION else value)
+    return days
+
+
 def upsert_detail(spark: SparkSession, batch: DataFrame, path: str) -> list:
     """Merge one detail row per key into the table at ``path``; returns the touched days.
 
     New keys are added, existing keys replaced, all other rows kept. The
-    batch is staged first (it is used three times), the merged days are
+    batch is staged first, by day (it is used three times, and the days it
+    touches are read from the staged folder's listing), the merged days are
     staged next (the table being replaced is also an input), then swapped
     in by dynamic partition overwrite. Loading the same batch again gives
     the same table.
     """
     work = work_dir(spark, "detail-upsert")
-    staged = stage(project_detail(batch), f"{work}/batch")
-    days = [r[0] for r in staged.select("day").distinct().collect()]
+    staged = stage(project_detail(batch), f"{work}/batch", ["day"])
+    days = staged_days(spark, f"{work}/batch")
     old = read_detail(spark, path)
     if len(days) <= MAX_LISTED_DAYS:
         old = old.where(day_filter(days))
