@@ -179,11 +179,12 @@ def catch_up_runs(runs: DataFrame, raw: DataFrame, table) -> DataFrame:
 
     Equivalent to calling ``nightly_report`` for every run in order, but all
     pending days are summarized in one scan: runs whose day is repeated, or
-    already in the table, append nothing. The schedule itself is small and
-    read on the driver to fix the order.
+    already in the table, append nothing. Only the distinct report days
+    (at most one per calendar day) come to the driver.
     """
-    schedule = runs.orderBy("run_at", "run_id").select("run_at").collect()
-    labels = list(dict.fromkeys(dates.yesterday_of(r["run_at"]) for r in schedule))
+    label = dates.previous_day_label(F.col("run_at"))
+    days = runs.where(F.col("run_at").isNotNull()).select(label.alias("logdate")).distinct()
+    labels = sorted(r[0] for r in days.collect())
     if not labels:
         return raw.sparkSession.createDataFrame([], SUMMARY)
     return export_new_days(summary_for_days(raw, labels), table)
