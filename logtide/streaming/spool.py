@@ -9,8 +9,8 @@ which records the files it has consumed in the query checkpoint:
   bucket (ten minutes) and arrival date;
 * ``stream_clean_hits``: parse and clean the lines into hits (by the log day
   in the file name) and rejected lines, in one pass per micro-batch;
-* ``stream_daily_report``: keep the daily KPIs up to date with a stateful
-  aggregation, so late files update their own day.
+* ``stream_daily_report``: keep the daily KPIs up to date from per-batch
+  counts, so late files update their own day without any stream state.
 
 Arrival time is the file's modification time on the spool folder (the
 collector's clock when the finished file appeared), read in the session
@@ -194,31 +194,18 @@ def read_stream_rejects(spark: SparkSession, rejects_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(rejects_dir).select("file", "line_no", "line", "error")
 
 
-COUNTS_SCHEMA = "key_ip string, n bigint, r bigint, logdate string"
+COUNTS_SCHEMA = "key_ip string, n bigint, r bigint, logdate string, batch_id bigint"
 
 
-def _upsert_counts(batch: DataFrame, counts_dir: str, batch_id: int) -> None:
-    """Replace the updated ``(logdate, key_ip)`` totals in the counts table.
+def _write_batch_counts(batch: DataFrame, counts_dir: str, batch_id: int) -> None:
+    """Store one micro-batch's per-(logdate, key_ip) counts under its ``batch_id``.
 
-    The rows carry running totals, not increments, so applying a replayed
-    batch again gives the same table. Only the days in the batch are read
-    and rewritten.
+    The counts are partial sums of this batch only; a replayed batch reads
+    the same files and replaces its own partitions, so nothing is counted
+    twice. Stored partitions are never read back or rewritten here.
     """
-    s = batch.sparkSession
-    scratch = _scratch(counts_dir, batch_id)
-    updated = stage(batch.select("key_ip", "n", "r", "logdate"), f"{scratch}/updated")
-    days = [r[0] for r in updated.select("logdate").distinct().collect()]
-    if days:
-        if path_exists(s, f"{counts_dir}/data"):
-            old = s.read.schema(COUNTS_SCHEMA).parquet(f"{counts_dir}/data").where(F.col("logdate").isin(days))
-            u = updated.select("logdate", "key_ip")
-            cond = (old["logdate"] == u["logdate"]) & old["key_ip"].eqNullSafe(u["key_ip"])
-            merged = old.join(u, cond, "left_anti").unionByName(updated)
-        else:
-            merged = updated
-        merged = stage(merged, f"{scratch}/merged", ["logdate"])
-        overwrite_partitions(merged, f"{counts_dir}/data", ["logdate"])
-    remove_own_folder(s, scratch)
+    counts = kpis.ip_day_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    overwrite_partitions(counts.select("key_ip", "n", "r", "logdate", "batch_id"), f"{counts_dir}/data", ["logdate", "batch_id"])
 
 
 def stream_daily_report(
@@ -232,29 +219,26 @@ def stream_daily_report(
 ) -> StreamingQuery:
     """Keep per-day, per-address hit counts up to date from new spool files.
 
-    A stateful streaming aggregation on ``(logdate, key_ip)`` (partial
-    aggregation before the shuffle, state in the checkpoint) emits the
-    changed totals each micro-batch, which are upserted into
-    ``counts_dir``; ``read_stream_report`` turns them into the daily KPIs.
-    Lines that are not hits keep their day in the counts with zero hits, so
-    a day with no hits still has a row. There is no watermark: a file that
-    arrives days late must still update its own day.
+    Each micro-batch is parsed once and pre-aggregated by ``(logdate,
+    key_ip)`` (partial aggregation before the shuffle), and its counts are
+    stored in ``counts_dir`` partitioned by log day and batch id;
+    ``read_stream_report`` adds the batches up into the daily KPIs. The
+    stream holds no aggregation state, so nothing grows with the length of
+    the history, and a file that arrives days late still updates its own
+    day. Lines that are not hits keep their day in the counts with zero
+    hits, so a day with no hits still has a row.
     """
     stream = spool_stream(spark, spool_dir, max_files_per_trigger, max_file_age)
     inputs = clean.kpi_inputs(stream.select(logdate_of_spool_file(F.col("file")).alias("logdate"), "line"))
-    counts = kpis.ip_day_counts(inputs)
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _upsert_counts(df, counts_dir, batch_id))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(inputs, lambda df, batch_id: _write_batch_counts(df, counts_dir, batch_id), checkpoint, available_now, None)
 
 
 def read_stream_report(spark: SparkSession, counts_dir: str) -> DataFrame:
     """The daily KPIs from the streamed counts: ``logdate, pv, reguser, ip, jumper``."""
     if not path_exists(spark, f"{counts_dir}/data"):
         return spark.createDataFrame([], SUMMARY)
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_dir}/data")
+    partials = spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_dir}/data")
+    counts = partials.groupBy("logdate", "key_ip").agg(
+        F.sum("n").cast("long").alias("n"), F.sum("r").cast("long").alias("r")
+    )
     return kpis.summarize(counts).select(*[f.name for f in SUMMARY.fields])
