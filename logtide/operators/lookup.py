@@ -8,9 +8,10 @@ day) only match lookups with no bound at all.
 
 No cross join is planned:
 
-* lookups with an address join the rows on ``ip`` (an equi-join that the
-  planner broadcasts by size; if it cannot, adaptive execution splits a
-  skewed address);
+* lookups with an address join the rows on ``ip`` (an equi-join; the
+  lookups are broadcast when their counted size is within
+  ``MAX_BROADCAST_ROWS``, else both sides are shuffled and adaptive
+  execution splits a skewed address);
 * lookups for any address join on an hour bucket: each lookup is expanded
   to the hours its range covers (clamped to the hours present in the data,
   so an open bound costs at most the data's span), and each row has exactly
@@ -25,6 +26,22 @@ from pyspark.sql import functions as F
 
 NO_TIME = "none"
 
+# Lookup rows (after expanding ranges to hours) up to this many are
+# broadcast to the tasks holding the data rows; beyond it both sides are
+# shuffled on the join key, and adaptive execution splits a skewed key.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def _sized(small: DataFrame) -> DataFrame:
+    """``small`` marked for broadcast when its counted size is within the bound, else for a merge join.
+
+    The planner's estimate of an exploded frame ignores the explode, so the
+    rows are counted (an action over the lookups only) instead of trusted.
+    """
+    if small.count() <= MAX_BROADCAST_ROWS:
+        return F.broadcast(small)
+    return small.hint("merge")
+
 
 def _hour_ts(hour_text: Column) -> Column:
     return F.when(
@@ -60,7 +77,7 @@ def match_lookups(lookups: DataFrame, rows: DataFrame, valid_time: Column | None
     r = marked.alias("r")
 
     # Lookups with an address: equi-join on ip, then the range test.
-    with_ip = lk.where(F.col("ip").isNotNull()).alias("l")
+    with_ip = _sized(lk.where(F.col("ip").isNotNull())).alias("l")
     by_ip = r.join(with_ip, F.col("r.ip") == F.col("l.ip")).where(
         _in_range("l", F.col("r.time")) & (F.col("r._valid") | unbounded)
     )
@@ -92,7 +109,8 @@ def match_lookups(lookups: DataFrame, rows: DataFrame, valid_time: Column | None
         )
     no_bound = F.col("start_time").isNull() & F.col("end_time").isNull()
     buckets = F.when(no_bound, F.concat(hours, F.array(F.lit(NO_TIME)))).otherwise(hours)
-    expanded = any_ip.select("lookup_id", "start_time", "end_time", F.explode(buckets).alias("_bucket")).alias("l")
+    expanded = any_ip.select("lookup_id", "start_time", "end_time", F.explode(buckets).alias("_bucket"))
+    expanded = _sized(expanded).alias("l")
     by_hour = (
         bucketed_rows.alias("r")
         .join(expanded, F.col("r._bucket") == F.col("l._bucket"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
+
 from logtide.operators import detail, lookup, order
 
 # Cleaned text values made up for the test: complete, short, long and empty ones.
@@ -85,7 +87,10 @@ def _brute_force(lookups, rows, valid):
     return sorted(out)
 
 
-def test_lookups_match_brute_force(spark):
+@pytest.mark.parametrize("broadcast_rows", [lookup.MAX_BROADCAST_ROWS, 0])
+def test_lookups_match_brute_force(spark, monkeypatch, broadcast_rows):
+    # 0 forces the shuffled (merge) join instead of the broadcast
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast_rows)
     rnd = random.Random(7)
     ips = ["1.1.1.1", "2.2.2.2", "3.3.3.3"]
     rows = []
