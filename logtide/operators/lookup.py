@@ -24,23 +24,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtide.operators import sizing
+
 NO_TIME = "none"
 
-# Lookup rows (after expanding ranges to hours) up to this many are
-# broadcast to the tasks holding the data rows; beyond it both sides are
-# shuffled on the join key, and adaptive execution splits a skewed key.
-MAX_BROADCAST_ROWS = 1_000_000
+# Lookup rows (after expanding ranges to hours) up to this many are broadcast.
+MAX_BROADCAST_ROWS = sizing.MAX_BROADCAST_ROWS
 
 
 def _sized(small: DataFrame) -> DataFrame:
-    """``small`` marked for broadcast when its counted size is within the bound, else for a merge join.
-
-    The planner's estimate of an exploded frame ignores the explode, so the
-    rows are counted (an action over the lookups only) instead of trusted.
-    """
-    if small.count() <= MAX_BROADCAST_ROWS:
-        return F.broadcast(small)
-    return small.hint("merge")
+    return sizing.for_join(small, MAX_BROADCAST_ROWS)
 
 
 def _hour_ts(hour_text: Column) -> Column:

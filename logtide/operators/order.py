@@ -9,9 +9,10 @@ moving all files into one task: the files are range-partitioned and sorted
 (``orderBy``), each partition sums its own files, and only one total per
 partition goes through a small window. The per-file table is checkpointed
 (reliably, under ``spark.checkpoint.dir``) so that the partition ids it was
-built from cannot change if a task is recomputed. It has one row per file,
-so the planner broadcasts it by size; if it cannot, adaptive execution
-splits a file that holds a third of all rows.
+built from cannot change if a task is recomputed. It has one row per file
+and is broadcast when its counted size is within the bound of
+``sizing.for_join``; beyond it, adaptive execution splits a file that holds
+a third of all rows.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtide.operators import sizing
 from logtide.session import checkpoint_root
 
 
@@ -40,5 +42,5 @@ def file_offsets(rows: DataFrame, file: str = "file", line_no: str = "line_no")
 def source_order(rows: DataFrame, file: str = "file", line_no: str = "line_no") -> DataFrame:
     """Add ``seq``, increasing in ``(file, line_no)``; rows with a null file come first."""
     offsets = file_offsets(rows, file, line_no)
-    joined = rows.join(offsets, rows[file].eqNullSafe(offsets["_file"]))
+    joined = rows.join(sizing.for_join(offsets), rows[file].eqNullSafe(offsets["_file"]))
     return joined.withColumn("seq", (F.col("_offset") + F.col(line_no)).cast("long")).drop("_file", "_offset")

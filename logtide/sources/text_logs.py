@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtide.operators import sizing
 from logtide.operators.clean import text_value
 from logtide.session import remove_own_folder, work_dir
 from logtide.sources.writes import dynamic_partition_overwrite
@@ -48,7 +49,7 @@ def number_lines(positioned: DataFrame) -> DataFrame:
     splits = positioned.groupBy("file", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = positioned.join(splits, ["file", "_block"])
+    numbered = positioned.join(sizing.for_join(splits), ["file", "_block"])
     return numbered.withColumn(
         "line_no", (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long")
     ).drop("_block", "_mid", "_first", "_n", "_before")
