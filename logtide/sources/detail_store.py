@@ -74,10 +74,15 @@ def upsert_detail(spark: SparkSession, batch: DataFrame, path: str) -> list:
     work = work_dir(spark, "detail-upsert")
     staged = stage(project_detail(batch), f"{work}/batch", ["day"])
     days = staged_days(spark, f"{work}/batch")
-    old = read_detail(spark, path)
-    if len(days) <= MAX_LISTED_DAYS:
-        old = old.where(day_filter(days))
-    merged = stage(merge_detail(old, staged), f"{work}/merged", ["day"])
+    stored = set(staged_days(spark, path))
+    if not any(d in stored for d in days):
+        # Only new days: nothing stored can collide, so the batch goes in as it is.
+        merged = staged
+    else:
+        old = read_detail(spark, path)
+        if len(days) <= MAX_LISTED_DAYS:
+            old = old.where(day_filter(days))
+        merged = stage(merge_detail(old, staged), f"{work}/merged", ["day"])
     if days:
         overwrite_partitions(merged, path, ["day"])
     elif not path_exists(spark, path):
