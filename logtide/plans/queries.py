@@ -105,49 +105,60 @@ def daily_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_views_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views per log day: the number of cleaned hits."""
     return _summary(spark, tables_dir).select("logdate", "pv")
 
 
 def registrations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests to the registration page per log day."""
     return _summary(spark, tables_dir).select("logdate", "reguser")
 
 
 def unique_ips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct visitor addresses per log day."""
     return _summary(spark, tables_dir).select("logdate", "ip")
 
 
 def bounces_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounces per log day: addresses with exactly one hit."""
     return _summary(spark, tables_dir).select("logdate", "jumper")
 
 
 def single_hit_ips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The addresses with exactly one hit on a log day."""
     return kpis.single_hit_ips(_kpi_counts(spark, tables_dir))
 
 
 def ip_day_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits and registration requests per address and log day."""
     return kpis.address_counts(_kpi_counts(spark, tables_dir))
 
 
 def approx_unique_ips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct addresses per log day (HyperLogLog++), for very large days."""
     return kpis.approx_unique_ips(clean.kpi_inputs(tables.access_lines(spark, tables_dir)))
 
 
 def day_summary_query(spark: SparkSession, tables_dir: str, logdate: str = DEFAULT_DAY) -> DataFrame:
+    """The one-row summary of ``logdate``; zeros when the day has no log."""
     return jobs.day_summary(tables.access_lines(spark, tables_dir), logdate)
 
 
 def backfill_report_query(
     spark: SparkSession, tables_dir: str, first: _dt.date = DEFAULT_FIRST, last: _dt.date = DEFAULT_LAST
 ) -> DataFrame:
+    """One summary row per calendar day from ``first`` to ``last``, days without a log included."""
     return jobs.backfill_report(tables.access_lines(spark, tables_dir), first, last)
 
 
 def yesterday_label_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log day each scheduled run reports on: the day before its start date."""
     runs = tables.report_runs(spark, tables_dir)
     return runs.select("run_id", "run_at", dates.previous_day_label(F.col("run_at")).alias("logdate"))
 
 
 def report_for_runs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each scheduled run, the summary of the day before the run's date."""
     return jobs.report_for_runs(tables.report_runs(spark, tables_dir), tables.access_lines(spark, tables_dir))
 
 
@@ -204,16 +215,19 @@ def nightly_export_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complete_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned text lines with exactly three fields, split into ip, time and url."""
     lines = tables.cleaned_lines(spark, tables_dir)
     return detail.complete_records(lines).select("logdate", "file", "line_no", "ip", "time", "url")
 
 
 def detail_row_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete records keyed by address and the calendar day of their own time."""
     keyed = detail.detail_row_keys(detail.complete_records(tables.cleaned_lines(spark, tables_dir)))
     return keyed.select("file", "line_no", "row_key", "ip", "time", "url", "day")
 
 
 def last_hit_per_key_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per detail key, the record last in file order."""
     keyed = detail.detail_row_keys(detail.complete_records(tables.cleaned_lines(spark, tables_dir)))
     return detail.last_hit_per_key(keyed)
 
