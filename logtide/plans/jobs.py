@@ -10,7 +10,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from logtide.functions import dates
 from logtide.operators import clean, detail, kpis
 from logtide.operators.clean import HIT, REJECTED, STATIC, text_value
 from logtide.schemas import HITS, REJECTS, SUMMARY
-from logtide.session import list_names, path_exists
+from logtide.session import list_names, write_marker
 from logtide.sources import catalog
 from logtide.sources.detail_store import upsert_detail
 from logtide.sources.reporting import export_new_days
@@ -202,24 +202,21 @@ def load_detail(lines: DataFrame, table_path: str, order: Sequence[str] = detail
 def load_detail_by_day(lines: DataFrame, table_path: str, progress_path: str) -> list[str]:
     """Load cleaned lines one log day at a time, oldest first, resuming after a stop.
 
-    Each finished day is appended to the progress table at
-    ``progress_path``; a restart skips the days recorded there, so rerunning
-    a done day changes nothing. A day interrupted before it was recorded is
-    simply loaded again, which gives the same table. Returns the days
-    loaded by this call.
+    Each finished day leaves an empty marker file named after it in the
+    folder ``progress_path``; a restart skips the days marked there, so
+    rerunning a done day changes nothing. A day interrupted before it was
+    marked is simply loaded again, which gives the same table. Returns the
+    days loaded by this call.
     """
     spark = lines.sparkSession
     days = sorted(r[0] for r in lines.select("logdate").distinct().collect() if r[0] is not None)
-    done = set()
-    if path_exists(spark, progress_path):
-        done = {r[0] for r in spark.read.parquet(progress_path).select("logdate").collect()}
+    done = {unquote(name) for name in list_names(spark, progress_path)}
     loaded = []
     for day in days:
         if day in done:
             continue
         load_detail(lines.where(F.col("logdate") == day), table_path)
-        stamp = spark.createDataFrame([(day,)], "logdate string").withColumn("loaded_at", F.current_timestamp())
-        stamp.write.mode("append").parquet(progress_path)
+        write_marker(spark, f"{progress_path}/{quote(day, safe='')}")
         loaded.append(day)
     return loaded
 

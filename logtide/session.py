@@ -71,6 +71,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``: a durable progress mark that needs no Spark job."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Base names of the entries of a folder (empty if it does not exist)."""
     fs, p = _fs_path(spark, path)

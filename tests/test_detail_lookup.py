@@ -110,3 +110,20 @@ def test_lookups_match_brute_force(spark, monkeypatch, broadcast_rows):
     got = sorted((r.lookup_id, r.key) for r in lookup.match_lookups(lk_df, rows_df, valid_time=valid).collect())
     want = _brute_force(lookups, rows, lambda r: r["time"].isdigit())
     assert got == want
+
+
+def test_day_by_day_load_resumes(spark, tmp_path):
+    from logtide.plans import jobs
+    from logtide.sources import detail_store
+
+    rows = [("d1", "f1", 1, "1.1.1.1\t20130530010101\ta"), ("d2", "f2", 1, "1.1.1.1\t20130530020202\tb"),
+            ("d3", "f3", 1, "2.2.2.2\t20130531000000\tc")]
+    lines = spark.createDataFrame(rows, "logdate string, file string, line_no long, value string")
+    table, progress = str(tmp_path / "detail"), str(tmp_path / "progress")
+    # a stop after the first day: only d1 was loaded and marked
+    assert jobs.load_detail_by_day(lines.where("logdate = 'd1'"), table, progress) == ["d1"]
+    assert jobs.load_detail_by_day(lines, table, progress) == ["d2", "d3"]
+    assert jobs.load_detail_by_day(lines, table, progress) == []
+    got = {r.row_key: r.url for r in detail_store.read_detail(spark, table).collect()}
+    # d2 is loaded after d1, so its record wins the shared key
+    assert got == {"1.1.1.1:20130530": "b", "2.2.2.2:20130531": "c"}
