@@ -128,18 +128,6 @@ def request_bounds(line: Column) -> tuple[Column, Column]:
     return first, last
 
 
-def parse_request(line: Column) -> Column:
-    """Text between the first and the last double quote."""
-    first, last = request_bounds(line)
-    return line.substr(first + 1, last - first - 1)
-
-
-def has_request(line: Column) -> Column:
-    """True when the line holds at least two double quotes."""
-    first, last = request_bounds(line)
-    return (first > 0) & (last > first)
-
-
 def tail_text(line: Column) -> Column:
     """Trimmed text after the last double quote."""
     return java_trim(F.substring_index(line, '"', -1))

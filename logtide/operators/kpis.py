@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logtide.schemas import SUMMARY, SUMMARY_COLUMNS
+from logtide.schemas import SUMMARY_COLUMNS
 
 # Relative standard deviation of the distinct-IP estimate; 1% keeps every
 # day's estimate well within 5% of the exact count.
@@ -100,7 +100,3 @@ def labels_frame(spark: SparkSession, labels: Sequence[str]) -> DataFrame:
     """A one-column ``logdate`` frame of requested day labels."""
     schema = T.StructType([T.StructField("logdate", T.StringType())])
     return spark.createDataFrame([(x,) for x in labels], schema)
-
-
-def empty_summary(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], SUMMARY)

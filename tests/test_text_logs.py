@@ -62,3 +62,30 @@ def test_cleaned_text_round_trip_keeps_order(spark):
     # the detail load reads the same files: last in file order wins, empty url dropped
     batch = {r.row_key: r.url for r in detail.batch_from_lines(lines).collect()}
     assert batch == {"1.1.1.1:20130530": "z"}
+
+
+def test_raw_log_scan_orders_lines_within_a_scan(spark):
+    from logtide.sources.text_logs import raw_log_scan
+
+    folder = tempfile.mkdtemp(prefix="raw-scan-")
+    # made-up lines; the day comes from the file name
+    lines = [f"line {i}" for i in range(200)]
+    _write(folder, "access_2013_05_30.log", lines)
+    df = raw_log_scan(spark, folder)
+    rows = sorted(df.collect(), key=lambda r: (r.seq.file, r.seq._block, r.seq._mid))
+    assert [r.line for r in rows] == lines
+    assert {r.logdate for r in rows} == {"2013_05_30"}
+
+
+def test_summary_files_round_trip(spark):
+    from logtide.sources.summary_files import read_summary_files, write_summary_files
+
+    summary = spark.createDataFrame(
+        [("2013_05_30", 10, 1, 4, 2), ("2013_05_31", 0, 0, 0, 0)],
+        "logdate string, pv long, reguser long, ip long, jumper long",
+    )
+    folder = os.path.join(tempfile.mkdtemp(prefix="summary-"), "report")
+    write_summary_files(summary, folder)
+    back = read_summary_files(spark, folder)
+    assert back.columns == ["logdate", "pv", "reguser", "ip", "jumper"]
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in summary.collect())
