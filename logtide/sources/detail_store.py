@@ -66,10 +66,12 @@ def upsert_detail(spark: SparkSession, batch: DataFrame, path: str) -> list:
 
     New keys are added, existing keys replaced, all other rows kept. The
     batch is staged first, by day (it is used three times, and the days it
-    touches are read from the staged folder's listing), the merged days are
-    staged next (the table being replaced is also an input), then swapped
-    in by dynamic partition overwrite. Loading the same batch again gives
-    the same table.
+    touches are read from the staged folder's listing). The merged days are
+    then written over the table by dynamic partition overwrite, in the same
+    job that reads the old rows of those days: Spark writes the new files to
+    a staging folder and swaps the partitions in only at job commit, after
+    every read (including any recomputed after a lost executor) is done.
+    Loading the same batch again gives the same table.
     """
     work = work_dir(spark, "detail-upsert")
     staged = stage(project_detail(batch), f"{work}/batch", ["day"])
@@ -82,7 +84,7 @@ def upsert_detail(spark: SparkSession, batch: DataFrame, path: str) -> list:
         old = read_detail(spark, path)
         if len(days) <= MAX_LISTED_DAYS:
             old = old.where(day_filter(days))
-        merged = stage(merge_detail(old, staged), f"{work}/merged", ["day"])
+        merged = merge_detail(old, staged)
     if days:
         overwrite_partitions(merged, path, ["day"])
     elif not path_exists(spark, path):
