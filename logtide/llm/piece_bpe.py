@@ -165,8 +165,8 @@ def _encode(batches, model_file: str, id_column: str, decoded_column: str) -> It
     decode = merge_table(model_file).library.decode
     for batch in slices(batches, "text", 2 << 20):
         ids, lengths = encode_texts(model_file, texts(batch.column("text")))
-        column = lists(ids, lengths, pa.int32())
-        back = pa.array(decode(column.to_pylist()), pa.string())
+        column, flat, ends = lists(ids, lengths, pa.int32()), ids.tolist(), np.cumsum(lengths).tolist()
+        back = pa.array(decode([flat[i:j] for i, j in zip([0, *ends], ends, strict=False)]), pa.string())
         yield pa.RecordBatch.from_arrays([*batch.columns, column, back], names=[*batch.schema.names, id_column, decoded_column])
 
 

@@ -9,6 +9,8 @@ merging) is left to the tokenizer, so the ids equal those of the whole text.
 from __future__ import annotations
 
 import functools
+import itertools
+import os
 import re
 from collections.abc import Callable
 
@@ -99,6 +101,7 @@ def _tail(index: dict[str, int], count: int) -> list[str]:
 
 @functools.cache
 def byte_level_tokenizer(path: str):
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a Spark task has one core
     from tokenizers import Tokenizer
 
     return Tokenizer.from_file(path)
@@ -111,7 +114,7 @@ def encode_byte_level(path: str, pieces: list[str]) -> tuple[np.ndarray, np.ndar
     tokenizer.no_padding()
     found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
     lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-    return np.fromiter((i for ids in found for i in ids), dtype=np.int32, count=int(lengths.sum())), lengths
+    return np.fromiter(itertools.chain.from_iterable(found), dtype=np.int32, count=int(lengths.sum())), lengths
 
 
 @functools.cache

@@ -10,7 +10,8 @@ products are summed per document. Token ids are never stored or moved.
 * Pieces that are entries of the vocabulary (a table of fixed size, which
   holds the most frequent words) are counted where the text is read; they
   never meet in one task, however hot they are.
-* All other pieces are shuffled by piece, counted there and summed.
+* All other pieces are shuffled by piece and counted there; their sums go
+  back to the block as one row per task.
 
 Each input row gives one output row, also when ids repeat or are null. A null
 text counts as empty: no bytes, no tokens. An empty table gives no rows.
@@ -32,8 +33,11 @@ from logtide.llm import pieces
 from logtide.llm.text_batches import slices, texts
 
 BLOCK_ROWS = 1 << 16
-FREQUENCY_SCHEMA = "piece string, at bigint, rows binary, doc_id bigint, n_bytes bigint, n_tokens bigint"
-SUM_SCHEMA = "at bigint, doc_id bigint, n_bytes bigint, n_tokens bigint"
+BLOCK_BYTES = 32 << 20
+# A row is either a piece with the rows of the block it occurs in, or the block's own documents.
+FREQUENCY_SCHEMA = "piece string, block bigint, rows binary, n_tokens binary, doc_ids array<bigint>, n_bytes array<bigint>"
+SUM_SCHEMA = "block bigint, rows binary, n_tokens binary, doc_ids array<bigint>, n_bytes array<bigint>"
+RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, n_tokens bigint"
 # Partial sums held in a task before they are passed on.
 HELD_SUMS = 4_000_000
 
@@ -82,65 +86,68 @@ def _vocabulary_counts(tokenizer: str) -> dict[str, int]:
     return dict(zip(entries, count_tokens(entries, tokenizer).tolist(), strict=True))
 
 
+def _row(values: pa.Array) -> pa.Array:
+    """All values as the list of a single row."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def _frequencies(batches, tokenizer: str) -> Iterator[pa.RecordBatch]:
     known, block = _vocabulary_counts(tokenizer), TaskContext.get().partitionId() << 40
-    for batch in slices(batches, "text", 24 << 20, BLOCK_ROWS):
+    names = ["piece", "block", "rows", "n_tokens", "doc_ids", "n_bytes"]
+    for batch in slices(batches, "text", BLOCK_BYTES, BLOCK_ROWS):
         index: dict[str, int] = {}
-        documents = [split(t, tokenizer) for t in texts(batch.column("text"))]
-        codes = np.array([index.setdefault(p, len(index)) for d in documents for p in d], dtype=np.int64)
-        rows = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
+        found = [
+            np.array([index.setdefault(p, len(index)) for p in split(t, tokenizer)], dtype=np.int32)
+            for t in texts(batch.column("text"))
+        ]
+        rows, codes = np.repeat(np.arange(len(found), dtype=np.uint16), list(map(len, found))), np.concatenate(found)
         counts = np.array([known.get(p, 0) for p in index], dtype=np.int64)
-        sums = np.bincount(rows, weights=counts[codes], minlength=len(documents)).astype(np.int64)
-        n = len(documents)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.nulls(n, pa.string()),
-                pa.array(block + np.arange(n)),
-                pa.nulls(n, pa.binary()),
-                batch.column("doc_id"),
-                pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64()),
-                pa.array(sums),
-            ],
-            names=["piece", "at", "rows", "doc_id", "n_bytes", "n_tokens"],
-        )
-        open_ = np.flatnonzero(counts[codes] == 0)
-        if len(open_):
-            order = open_[np.argsort(codes[open_], kind="stable")]
+        sums = np.bincount(rows, weights=counts[codes], minlength=len(found))
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
+        own = [pa.nulls(1, pa.string()), pa.array([block]), pa.nulls(1, pa.binary()), pa.array([sums.astype("<u4").tobytes()])]
+        yield pa.RecordBatch.from_arrays([*own, _row(batch.column("doc_id")), _row(sizes)], names=names)
+        unknown = np.flatnonzero(counts[codes] == 0)
+        if len(unknown):
+            order = unknown[np.argsort(codes[unknown], kind="stable")]
             first = np.concatenate([[0], np.flatnonzero(np.diff(codes[order])) + 1])
             words = np.array(list(index), dtype=object)[codes[order[first]]]
             ends = np.concatenate([first, [len(order)]]).astype(np.int32) * 2
             data = rows[order].astype("<u2").tobytes()
             where = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(data)])
-            m = len(first)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.string()), pa.array(np.full(m, block)), where, *[pa.nulls(m, pa.int64())] * 3],
-                names=["piece", "at", "rows", "doc_id", "n_bytes", "n_tokens"],
-            )
+            n, numbers = len(first), pa.list_(pa.int64())
+            none = [pa.nulls(n, pa.binary()), pa.nulls(n, numbers), pa.nulls(n, numbers)]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(np.full(n, block)), where, *none], names=names)
         block += BLOCK_ROWS
 
 
-def _summed(at: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    where, back = np.unique(np.concatenate(at), return_inverse=True)
-    return where, np.bincount(back, weights=np.concatenate(n)).astype(np.int64)
+def _sums(at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Sums by document row, one output row per block."""
+    blocks, first = np.unique(at // BLOCK_ROWS, return_index=True)
+    ends = [*first[1:].tolist(), len(at)]
+    rows = [(at[i:j] % BLOCK_ROWS).astype("<u2").tobytes() for i, j in zip(first.tolist(), ends, strict=True)]
+    sums = [n[i:j].astype("<u4").tobytes() for i, j in zip(first.tolist(), ends, strict=True)]
+    none = pa.nulls(len(blocks), pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(blocks * BLOCK_ROWS), pa.array(rows, pa.binary()), pa.array(sums, pa.binary()), none, none],
+        names=["block", "rows", "n_tokens", "doc_ids", "n_bytes"],
+    )
+
+
+def _row_numbers(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(row numbers per value, all row numbers) of a binary column without nulls."""
+    ends = np.frombuffer(rows.buffers()[1], dtype=np.int32)[rows.offset : rows.offset + len(rows) + 1]
+    return np.diff(ends) // 2, np.frombuffer(rows.buffers()[2], dtype="<u2")[ends[0] // 2 : ends[-1] // 2]
 
 
 def _count(batches, tokenizer: str) -> Iterator[pa.RecordBatch]:
     """Count each piece once (equal pieces are neighbours) and add up its share per document row."""
-    at: list[np.ndarray] = []
-    n: list[np.ndarray] = []
-    held, last = 0, (None, 0)
-
-    def out(where, sums):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(where), *[pa.nulls(len(where), pa.int64())] * 2, pa.array(sums)],
-            names=["at", "doc_id", "n_bytes", "n_tokens"],
-        )
-
+    at, n = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    last = (None, 0)
     for batch in batches:
-        whole = pc.is_null(batch.column("piece"))
-        if pc.any(whole).as_py():  # the documents' own rows, which come first
-            yield batch.filter(whole).select(["at", "doc_id", "n_bytes", "n_tokens"])
-            batch = batch.filter(pc.invert(whole))
+        own = pc.is_null(batch.column("piece"))
+        if pc.any(own).as_py():  # the blocks' documents, which come first
+            yield batch.filter(own).select(["block", "rows", "n_tokens", "doc_ids", "n_bytes"])
+            batch = batch.filter(pc.invert(own))
         if not batch.num_rows:
             continue
         coded = batch.column("piece").dictionary_encode()
@@ -148,21 +155,39 @@ def _count(batches, tokenizer: str) -> Iterator[pa.RecordBatch]:
         new = words[1:] if words[0] == last[0] else words
         counts = np.concatenate([[last[1]] * (len(words) - len(new)), count_tokens(new, tokenizer)]).astype(np.int64)
         last = (words[-1], counts[-1])
-        rows = batch.column("rows")
-        sizes = pc.binary_length(rows).to_numpy() // 2
-        where = np.frombuffer(b"".join(rows.to_pylist()), dtype="<u2")
-        at.append(np.repeat(batch.column("at").to_numpy(), sizes) + where)
-        n.append(np.repeat(counts[coded.indices.to_numpy()], sizes))
-        held += len(where)
-        if held > HELD_SUMS:
-            where, sums = _summed(at, n)
-            if len(where) > HELD_SUMS // 2:
-                yield out(where, sums)
-                at, n, held = [], [], 0
+        sizes, where = _row_numbers(batch.column("rows"))
+        at, back = np.unique(
+            np.concatenate([at, np.repeat(batch.column("block").to_numpy(), sizes) + where]), return_inverse=True
+        )
+        n = np.bincount(back, weights=np.concatenate([n, np.repeat(counts[coded.indices.to_numpy()], sizes)])).astype(np.int64)
+        if len(at) > HELD_SUMS:
+            yield _sums(at, n)
+            at, n = at[:0], n[:0]
+    if len(at):
+        yield _sums(at, n)
+
+
+def _total(batches) -> Iterator[pa.RecordBatch]:
+    """Add the sums of each block to its documents, which come first."""
+    held, block = None, None
+
+    def out() -> pa.RecordBatch:
+        doc_ids, n_bytes, n_tokens = held
+        return pa.RecordBatch.from_arrays([doc_ids, n_bytes, pa.array(n_tokens)], names=["doc_id", "n_bytes", "n_tokens"])
+
+    for batch in batches:
+        columns = [batch.column(c) for c in ("block", "rows", "n_tokens")]
+        for i, (key, rows, sums) in enumerate(zip(*(c.to_pylist() for c in columns), strict=True)):
+            n = np.frombuffer(sums, dtype="<u4").astype(np.int64)
+            if rows is None:
+                if held:
+                    yield out()
+                held, block = (batch.column("doc_ids")[i].values, batch.column("n_bytes")[i].values, n), key
             else:
-                at, n, held = [where], [sums], len(where)
-    if at:
-        yield out(*_summed(at, n))
+                assert key == block
+                held[2][np.frombuffer(rows, dtype="<u2")] += n
+    if held:
+        yield out()
 
 
 def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -174,9 +199,8 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = source.mapInArrow(functools.partial(_frequencies, tokenizer=tokenizer), FREQUENCY_SCHEMA)
-    # One pass gives both kinds of rows; those without a piece are dealt by row number.
-    dealt = found.repartition(F.coalesce("piece", F.col("at").cast("string"))).sortWithinPartitions("piece")
+    # Both kinds of rows come from one pass; those of the blocks' documents are dealt by block.
+    dealt = found.repartition(F.coalesce("piece", F.col("block").cast("string"))).sortWithinPartitions("piece")
     sums = dealt.mapInArrow(functools.partial(_count, tokenizer=tokenizer), SUM_SCHEMA)
-    return sums.groupBy("at").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens")
-    ).drop("at")
+    # A null in ``rows`` marks a block's documents and sorts first.
+    return sums.repartition("block").sortWithinPartitions("block", "rows").mapInArrow(_total, RESULT_SCHEMA)
