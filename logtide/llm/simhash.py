@@ -51,6 +51,8 @@ SEED = 42
 CROWDED = 32
 # Work to file and shuffle a row, in comparisons of two fingerprints.
 FILED_WORK = 50.0
+# Links gathered in a task before they are reduced to stars.
+HELD_LINKS = 1_000_000
 
 
 def _fingerprint(text: bytes, shingle: int) -> int:
@@ -200,26 +202,51 @@ def _walk(bits: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndar
                 rest = rest[~close]
 
 
-def _compare(batches, max_bits: int) -> Iterator[pa.RecordBatch]:
-    """Links among fingerprints filed under one value; equal values are neighbours."""
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links with the same components in which every node links to the smallest one."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b, label = ends[: len(a)], ends[len(a) :], np.arange(len(nodes))
+    while (label[a] != label[b]).any():
+        least = np.minimum(label[a], label[b])
+        for side in (a, b):
+            np.minimum.at(label, label[side], least)
+            np.minimum.at(label, side, least)
+        label = label[label]
+    own = label == np.arange(len(nodes))
+    return nodes[~own], nodes[label[~own]]
+
 
-    def links(value: np.ndarray, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _compare(batches, max_bits: int) -> Iterator[pa.RecordBatch]:
+    """Links among fingerprints filed under one value; equal values are neighbours.
+
+    They leave the task as stars, so that few rounds find the whole groups.
+    """
+    held, count = [], 0
+    for a, b in _links(batches, max_bits):
+        held.append((a.view(np.int64), b.view(np.int64)))
+        count += len(a)
+        if count > HELD_LINKS:
+            held = [stars(*(np.concatenate(x) for x in zip(*held, strict=True)))]
+            count = 0
+    if held:
+        a, b = stars(*(np.concatenate(x) for x in zip(*held, strict=True)))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+def _links(batches, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def links(value: np.ndarray, bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         starts = np.concatenate([[0], np.flatnonzero((value[1:] != value[:-1]).any(axis=1)) + 1])
         sizes = np.diff(np.concatenate([starts, [len(value)]]))
         group = np.repeat(np.arange(len(starts)), sizes)
         small = np.repeat(sizes <= CROWDED, sizes)
-        found = []
         for step in range(1, min(CROWDED, len(bits))):
             at = np.flatnonzero((group[step:] == group[:-step]) & small[step:])
             if not len(at):
                 break
             at = at[np.bitwise_count(bits[at] ^ bits[at + step]) <= max_bits]
-            found.append((bits[at], bits[at + step]))
+            yield bits[at], bits[at + step]
         for k in np.flatnonzero(sizes > CROWDED):
-            found.extend(_walk(np.unique(bits[starts[k] : starts[k] + sizes[k]]), max_bits))
-        if found:
-            a, b = (np.concatenate(x).view(np.int64) for x in zip(*found, strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            yield from _walk(np.unique(bits[starts[k] : starts[k] + sizes[k]]), max_bits)
 
     held_value, held_bits = np.zeros((0, 2), dtype=np.int64), np.zeros(0, dtype=np.uint64)
     for batch in batches:

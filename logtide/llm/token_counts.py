@@ -35,8 +35,8 @@ from logtide.llm.text_batches import slices, texts
 BLOCK_ROWS = 1 << 16
 BLOCK_BYTES = 32 << 20
 # A row is either a piece with the rows of the block it occurs in, or the block's own documents.
-FREQUENCY_SCHEMA = "piece string, block bigint, rows binary, n_tokens binary, doc_ids array<bigint>, n_bytes array<bigint>"
-SUM_SCHEMA = "block bigint, rows binary, n_tokens binary, doc_ids array<bigint>, n_bytes array<bigint>"
+FREQUENCY_SCHEMA = "piece string, block bigint, rows binary, n_tokens binary, documents binary"
+SUM_SCHEMA = "block bigint, rows binary, n_tokens binary, documents binary"
 RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, n_tokens bigint"
 # Partial sums held in a task before they are passed on.
 HELD_SUMS = 4_000_000
@@ -86,14 +86,21 @@ def _vocabulary_counts(tokenizer: str) -> dict[str, int]:
     return dict(zip(entries, count_tokens(entries, tokenizer).tolist(), strict=True))
 
 
-def _row(values: pa.Array) -> pa.Array:
-    """All values as the list of a single row."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def _packed(documents: pa.RecordBatch) -> bytes:
+    """``doc_id`` and ``n_bytes`` of a block's documents as one value, which rows of pieces can leave out."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, documents.schema) as stream:
+        stream.write_batch(documents)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(value: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(value).read_next_batch()
 
 
 def _frequencies(batches, tokenizer: str) -> Iterator[pa.RecordBatch]:
     known, block = _vocabulary_counts(tokenizer), TaskContext.get().partitionId() << 40
-    names = ["piece", "block", "rows", "n_tokens", "doc_ids", "n_bytes"]
+    names = ["piece", "block", "rows", "n_tokens", "documents"]
     for batch in slices(batches, "text", BLOCK_BYTES, BLOCK_ROWS):
         index: dict[str, int] = {}
         found = [
@@ -105,7 +112,8 @@ def _frequencies(batches, tokenizer: str) -> Iterator[pa.RecordBatch]:
         sums = np.bincount(rows, weights=counts[codes], minlength=len(found))
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
         own = [pa.nulls(1, pa.string()), pa.array([block]), pa.nulls(1, pa.binary()), pa.array([sums.astype("<u4").tobytes()])]
-        yield pa.RecordBatch.from_arrays([*own, _row(batch.column("doc_id")), _row(sizes)], names=names)
+        documents = pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes], names=["doc_id", "n_bytes"])
+        yield pa.RecordBatch.from_arrays([*own, pa.array([_packed(documents)], pa.binary())], names=names)
         unknown = np.flatnonzero(counts[codes] == 0)
         if len(unknown):
             order = unknown[np.argsort(codes[unknown], kind="stable")]
@@ -114,9 +122,10 @@ def _frequencies(batches, tokenizer: str) -> Iterator[pa.RecordBatch]:
             ends = np.concatenate([first, [len(order)]]).astype(np.int32) * 2
             data = rows[order].astype("<u2").tobytes()
             where = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(data)])
-            n, numbers = len(first), pa.list_(pa.int64())
-            none = [pa.nulls(n, pa.binary()), pa.nulls(n, numbers), pa.nulls(n, numbers)]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(np.full(n, block)), where, *none], names=names)
+            n, none = len(first), pa.nulls(len(first), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.string()), pa.array(np.full(n, block)), where, none, none], names=names
+            )
         block += BLOCK_ROWS
 
 
@@ -126,10 +135,10 @@ def _sums(at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     ends = [*first[1:].tolist(), len(at)]
     rows = [(at[i:j] % BLOCK_ROWS).astype("<u2").tobytes() for i, j in zip(first.tolist(), ends, strict=True)]
     sums = [n[i:j].astype("<u4").tobytes() for i, j in zip(first.tolist(), ends, strict=True)]
-    none = pa.nulls(len(blocks), pa.list_(pa.int64()))
+    none = pa.nulls(len(blocks), pa.binary())
     return pa.RecordBatch.from_arrays(
-        [pa.array(blocks * BLOCK_ROWS), pa.array(rows, pa.binary()), pa.array(sums, pa.binary()), none, none],
-        names=["block", "rows", "n_tokens", "doc_ids", "n_bytes"],
+        [pa.array(blocks * BLOCK_ROWS), pa.array(rows, pa.binary()), pa.array(sums, pa.binary()), none],
+        names=["block", "rows", "n_tokens", "documents"],
     )
 
 
@@ -146,7 +155,7 @@ def _count(batches, tokenizer: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own = pc.is_null(batch.column("piece"))
         if pc.any(own).as_py():  # the blocks' documents, which come first
-            yield batch.filter(own).select(["block", "rows", "n_tokens", "doc_ids", "n_bytes"])
+            yield batch.filter(own).select(["block", "rows", "n_tokens", "documents"])
             batch = batch.filter(pc.invert(own))
         if not batch.num_rows:
             continue
@@ -169,25 +178,23 @@ def _count(batches, tokenizer: str) -> Iterator[pa.RecordBatch]:
 
 def _total(batches) -> Iterator[pa.RecordBatch]:
     """Add the sums of each block to its documents, which come first."""
-    held, block = None, None
-
-    def out() -> pa.RecordBatch:
-        doc_ids, n_bytes, n_tokens = held
-        return pa.RecordBatch.from_arrays([doc_ids, n_bytes, pa.array(n_tokens)], names=["doc_id", "n_bytes", "n_tokens"])
-
+    documents, total = None, np.zeros(0, dtype=np.int64)
     for batch in batches:
-        columns = [batch.column(c) for c in ("block", "rows", "n_tokens")]
-        for i, (key, rows, sums) in enumerate(zip(*(c.to_pylist() for c in columns), strict=True)):
+        columns = (batch.column(c).to_pylist() for c in ("rows", "n_tokens", "documents"))
+        for rows, sums, own in zip(*columns, strict=True):
             n = np.frombuffer(sums, dtype="<u4").astype(np.int64)
-            if rows is None:
-                if held:
-                    yield out()
-                held, block = (batch.column("doc_ids")[i].values, batch.column("n_bytes")[i].values, n), key
+            if own is None:
+                total[np.frombuffer(rows, dtype="<u2")] += n
             else:
-                assert key == block
-                held[2][np.frombuffer(rows, dtype="<u2")] += n
-    if held:
-        yield out()
+                if documents is not None:
+                    yield _counted(documents, total)
+                documents, total = _unpacked(own), n
+    if documents is not None:
+        yield _counted(documents, total)
+
+
+def _counted(documents: pa.RecordBatch, total: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*documents.columns, pa.array(total)], names=["doc_id", "n_bytes", "n_tokens"])
 
 
 def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
