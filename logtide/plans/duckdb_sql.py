@@ -275,3 +275,51 @@ SPOOL_LOGDATE = "regexp_extract(file, 'access_(.*)_[0-9]{2}00\\.log$', 1)"
 SPOOL_PARSED = "WITH " + _parsed("spool_lines", SPOOL_LOGDATE)
 SPOOL_DAYS = f"SELECT DISTINCT {SPOOL_LOGDATE} AS logdate FROM spool_lines"
 SPOOL_REPORT = SPOOL_PARSED + _summary(SPOOL_DAYS)
+
+# Detail rows of the exact day (and address, if given) that a lookup names.
+DAY_LOOKUPS_SQL = f"""
+SELECT l.lookup_id, {_DETAIL_COLS}
+FROM day_lookups l JOIN detail_current r ON l.day = r.day AND (l.ip IS NULL OR l.ip = r.ip)"""
+
+STREAMED_DETAIL_SQL = SPOOL_PARSED + """
+, hit_text AS (
+  SELECT logdate, file, line_no,
+         concat_ws(chr(9), coalesce(ip, ''), coalesce("time", ''), coalesce(url, '')) AS value
+  FROM hits
+), """ + _records("hit_text").lstrip() + """
+SELECT row_key, ip, "time", url, day FROM winners
+UNION ALL
+SELECT row_key, ip, "time", url, day FROM detail_current d
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.row_key = d.row_key)"""
+
+# Visitors by the day they were first seen and each day they came.
+RETENTION_SQL = _ACCESS + """
+, days AS (SELECT DISTINCT ip, logdate FROM hits WHERE ip IS NOT NULL)
+SELECT first_day, logdate, count(*) AS visitors
+FROM (SELECT logdate, min(logdate) OVER (PARTITION BY ip) AS first_day FROM days)
+GROUP BY ALL"""
+
+TRAFFIC_CUBE_SQL = _ACCESS + f"""
+, cells AS (
+  SELECT logdate, substr("time", 9, 2) AS hour, split_part(url, '?', 1) AS page, ip,
+         contains(url, {_MARKER})::INT AS r
+  FROM hits
+), counted AS (
+  SELECT grouping_id(logdate, hour, page) AS g, logdate, hour, page, ip, count(*) AS n, sum(r) AS r
+  FROM cells
+  GROUP BY GROUPING SETS ((ip), (logdate, ip), (hour, ip), (page, ip), (logdate, hour, ip), (logdate, page, ip),
+                          (hour, page, ip), (logdate, hour, page, ip))
+)
+SELECT logdate, hour, page, sum(n)::BIGINT AS pv, sum(r)::BIGINT AS reguser, count(ip) AS ip,
+       count(*) FILTER (WHERE n = 1 AND ip IS NOT NULL) AS jumper
+FROM counted GROUP BY g, logdate, hour, page"""
+
+SENT_CHECK_SQL = _REPORT + """
+, compared AS (
+  SELECT coalesce(r.logdate, s.logdate) AS logdate, s.logdate IS NOT NULL AS sent, r.logdate IS NOT NULL AS reported,
+         (s.pv, s.reguser, s.ip, s.jumper) IS DISTINCT FROM (r.pv, r.reguser, r.ip, r.jumper) AS differs
+  FROM summary r FULL JOIN sent_summary s ON r.logdate = s.logdate
+)
+SELECT logdate, count(*) FILTER (WHERE sent) AS sent_rows,
+       CASE WHEN bool_or(reported) THEN count(*) FILTER (WHERE sent AND differs) END AS stale_rows
+FROM compared GROUP BY logdate"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions import dates
-from logtide.operators import clean, detail, kpis, lookup, order, parse
+from logtide.operators import clean, detail, kpis, lookup, order, parse, traffic
 from logtide.plans import jobs
 from logtide.session import work_dir
 from logtide.sources import detail_store, summary_files, tables
@@ -44,6 +44,12 @@ def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.daily_summary(clean.kpi_inputs(tables.access_lines(spark, tables_dir)))
 
 
+def _daily_sum(spark: SparkSession, tables_dir: str, flag: str, name: str) -> DataFrame:
+    """A figure that needs no addresses: one sum per log day."""
+    inputs = clean.kpi_inputs(tables.access_lines(spark, tables_dir))
+    return inputs.groupBy("logdate").agg(F.sum(flag).cast("long").alias(name))
+
+
 # Parsing and cleaning -------------------------------------------------------
 
 
@@ -106,12 +112,12 @@ def daily_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_views_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views per log day: the number of cleaned hits."""
-    return _summary(spark, tables_dir).select("logdate", "pv")
+    return _daily_sum(spark, tables_dir, "is_hit", "pv")
 
 
 def registrations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests to the registration page per log day."""
-    return _summary(spark, tables_dir).select("logdate", "reguser")
+    return _daily_sum(spark, tables_dir, "is_reg", "reguser")
 
 
 def unique_ips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,6 +290,34 @@ def lookup_loaded_detail_query(spark: SparkSession, tables_dir: str) -> DataFram
     return lookup.lookup_detail(tables.ip_lookups(spark, tables_dir), detail_store.read_detail(spark, path))
 
 
+def detail_lookup_by_day_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookups that name one day, answered from that day's partition of the laid-out detail table."""
+    path = f"{work_dir(spark, 'lookup-by-day')}/detail"
+    stored = detail_store.layout_detail(
+        spark, tables.detail_current(spark, tables_dir), path, DEFAULT_FILES_PER_DAY, _name("detail")
+    )
+    return lookup.lookup_days(tables.load(spark, tables_dir, "day_lookups"), stored)
+
+
+# Further analyses -----------------------------------------------------------
+
+
+def traffic_cube_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views, registrations, addresses and bounces by day, hour and page, with all subtotals."""
+    return traffic.traffic_cube(clean.clean_hits(tables.access_lines(spark, tables_dir)))
+
+
+def visitor_retention_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors by the day they were first seen and each day they came."""
+    counts = kpis.address_counts(_kpi_counts(spark, tables_dir))
+    return traffic.visitor_retention(counts)
+
+
+def check_sent_reports_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days never sent, sent more than once or sent with outdated figures."""
+    return traffic.check_sent(_summary(spark, tables_dir), tables.sent_summary(spark, tables_dir))
+
+
 # Streaming source metadata --------------------------------------------------
 
 

@@ -94,6 +94,9 @@ IP_LOOKUPS = T.StructType(
     ]
 )
 
+# Requests to find the detail records of an address on one calendar day.
+DAY_LOOKUPS = T.StructType([T.StructField("lookup_id", L), T.StructField("ip", S), T.StructField("day", S)])
+
 # Start times of the scheduled daily report.
 REPORT_RUNS = T.StructType(
     [

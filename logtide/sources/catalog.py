@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtide.sources.writes import dynamic_partition_overwrite
+from logtide.sources.writes import dynamic_insert
 
 
 def _quote(value: str) -> str:
@@ -67,7 +67,7 @@ def save_result_table(df: DataFrame, name: str, path: str, partition: str = "log
         df.write.partitionBy(partition).option("path", path).saveAsTable(name)
     else:
         order = [f.name for f in spark.table(name).schema.fields]
-        with dynamic_partition_overwrite(spark):
+        with dynamic_insert(spark):
             df.select(*order).write.insertInto(name, overwrite=True)
     return spark.table(name).select(*df.columns)
 

@@ -5,13 +5,16 @@ partition (``day=__HIVE_DEFAULT_PARTITION__``). The table is read with an
 explicit schema, so ``day`` stays a string.
 
 ``upsert_detail`` is a keyed merge without a table format: only the days a
-load touches are read, merged and rewritten (dynamic partition overwrite);
-every other partition is left as it is. Because a key contains its day, an
+load touches are read, merged and rewritten; every other partition is left as
+it is. The merged days are stored in full under ``_loads`` before the first
+old file goes, so a load that stops half-way is finished by the next load or
+read, and no stored key is lost. Because a key contains its day, an
 old row can only collide with a new one inside a touched day.
 """
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +22,9 @@ from pyspark.sql import functions as F
 
 from logtide.operators.detail import merge_detail, project_detail
 from logtide.schemas import DETAIL, DETAIL_COLUMNS
-from logtide.session import list_names, path_exists, remove_own_folder, work_dir
+from logtide.session import list_names, path_exists, remove_own_folder, work_dir, write_marker
 from logtide.sources.writes import overwrite_partitions, stage
 
-# Above this many distinct touched days the merge reads the whole table
-# instead of listing the days in a partition filter; results are the same.
-MAX_LISTED_DAYS = 5000
-
 # Folder value that Spark writes for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -34,6 +33,7 @@ def read_detail(spark: SparkSession, path: str) -> DataFrame:
     """The detail table at ``path`` (empty if it has never been written)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], DETAIL)
+    finish_loads(spark, path)
     return spark.read.schema(DETAIL).parquet(path).select(*DETAIL_COLUMNS)
 
 
@@ -61,38 +61,60 @@ def staged_days(spark: SparkSession, folder: str) -> list:
     return days
 
 
+def _apply_load(spark: SparkSession, path: str, load: str) -> None:
+    """Replace the days of a stored load in the table; doing it again changes nothing."""
+    rows = spark.read.schema(DETAIL).parquet(f"{path}/_loads/{load}/rows")
+    overwrite_partitions(rows.select(*DETAIL_COLUMNS), path, ["day"])
+    write_marker(spark, f"{path}/_loads/{load}/applied")
+
+
+def finish_loads(spark: SparkSession, path: str) -> list[str]:
+    """Finish loads that stopped after their merged days were stored; returns their names."""
+    open_loads = []
+    for load in list_names(spark, f"{path}/_loads"):
+        marks = list_names(spark, f"{path}/_loads/{load}")
+        if "ready" in marks and "applied" not in marks:
+            _apply_load(spark, path, load)
+            open_loads.append(load)
+    return open_loads
+
+
 def upsert_detail(spark: SparkSession, batch: DataFrame, path: str) -> list:
     """Merge one detail row per key into the table at ``path``; returns the touched days.
 
     New keys are added, existing keys replaced, all other rows kept. The
-    batch is staged first, by day (it is used three times, and the days it
-    touches are read from the staged folder's listing). The merged days are
-    then written over the table by dynamic partition overwrite, in the same
-    job that reads the old rows of those days: Spark writes the new files to
-    a staging folder and swaps the partitions in only at job commit, after
-    every read (including any recomputed after a lost executor) is done.
-    Loading the same batch again gives the same table.
+    batch is staged first, by day, so the days it touches can be read from
+    the folder's listing. Those days are merged and stored in full, marked as
+    ready and only then put in place of the old ones. Loading the same batch
+    again gives the same table.
     """
+    finish_loads(spark, path)
     work = work_dir(spark, "detail-upsert")
     staged = stage(project_detail(batch), f"{work}/batch", ["day"])
     days = staged_days(spark, f"{work}/batch")
     stored = set(staged_days(spark, path))
-    if not any(d in stored for d in days):
-        # Only new days: nothing stored can collide, so the batch goes in as it is.
-        merged = staged
+    if not days:
+        if not path_exists(spark, path):
+            write_detail(staged, path)
+    elif not any(d in stored for d in days):
+        # Only new days: nothing stored can be lost, so the batch goes in as it is.
+        overwrite_partitions(_few_files(staged), path, ["day"])
     else:
-        old = read_detail(spark, path)
-        if len(days) <= MAX_LISTED_DAYS:
-            old = old.where(day_filter(days))
-        merged = merge_detail(old, staged)
-    if days:
-        overwrite_partitions(merged, path, ["day"])
-    elif not path_exists(spark, path):
-        write_detail(merged, path)
+        load = f"{path}/_loads/{uuid.uuid4().hex}"
+        merged = merge_detail(read_detail(spark, path).where(day_filter(days)), staged)
+        _few_files(merged).write.partitionBy("day").parquet(f"{load}/rows")
+        write_marker(spark, f"{load}/ready")
+        _apply_load(spark, path, load.rsplit("/", 1)[1])
+        remove_own_folder(spark, f"{load}/rows")
     remove_own_folder(spark, work)
     return days
 
 
+def _few_files(rows: DataFrame) -> DataFrame:
+    """Bring the rows of a day together before a write, large days in several parts, sorted by address."""
+    return rows.hint("rebalance", "day").sortWithinPartitions("day", "ip")
+
+
 def layout_detail(spark: SparkSession, detail: DataFrame, path: str, files_per_day: int, table: str) -> DataFrame:
     """Rewrite the detail table clustered for lookups by address and time.
 

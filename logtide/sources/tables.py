@@ -19,6 +19,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "cleaned_lines": schemas.CLEANED_LINES,
     "detail_current": schemas.DETAIL,
     "ip_lookups": schemas.IP_LOOKUPS,
+    "day_lookups": schemas.DAY_LOOKUPS,
     "report_runs": schemas.REPORT_RUNS,
     "sent_summary": schemas.SUMMARY,
 }

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from logtide.operators import sizing
 from logtide.operators.clean import text_value
 from logtide.session import remove_own_folder, work_dir
-from logtide.sources.writes import dynamic_partition_overwrite
 
 # Day label in a raw log file name such as access_2013_05_30.log.
 LOGDATE_IN_NAME = r"access_([0-9]{4}_[0-9]{2}_[0-9]{2})"
@@ -100,8 +99,8 @@ def write_cleaned_text(hits: DataFrame, out_dir: str) -> None:
     """
     ordered = hits.repartitionByRange("logdate", "file", "line_no").sortWithinPartitions("logdate", "file", "line_no")
     lines = ordered.select(text_value(F.col("ip"), F.col("time"), F.col("url")).alias("value"), "logdate")
-    with dynamic_partition_overwrite(hits.sparkSession):
-        lines.write.mode("overwrite").partitionBy("logdate").text(out_dir)
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("logdate").text(out_dir)
 
 
 def cleaned_text_scan(spark: SparkSession, in_dir: str) -> DataFrame:

@@ -3,35 +3,40 @@
 from __future__ import annotations
 
 import contextlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 _MODE = "spark.sql.sources.partitionOverwriteMode"
+_MODE_LOCK = threading.RLock()
 
 
 @contextlib.contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Within the block, an overwrite replaces only the partitions it writes.
+def dynamic_insert(spark: SparkSession):
+    """Within the block, ``insertInto`` replaces only the partitions it writes.
 
-    The writer option of the same name covers path-based writes; catalog
-    ``insertInto`` honours only the session setting, so it is set here and
-    restored afterwards.
+    It honours only the session setting, so one block runs at a time.
     """
-    previous = spark.conf.get(_MODE, None)
-    spark.conf.set(_MODE, "dynamic")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_MODE)
-        else:
-            spark.conf.set(_MODE, previous)
+    with _MODE_LOCK:
+        previous = spark.conf.get(_MODE, None)
+        spark.conf.set(_MODE, "dynamic")
+        try:
+            yield
+        finally:
+            if previous is None:
+                spark.conf.unset(_MODE)
+            else:
+                spark.conf.set(_MODE, previous)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for; keep the rest."""
-    with dynamic_partition_overwrite(df.sparkSession):
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    """Replace the partitions of ``path`` that ``df`` has rows for; keep the rest.
+
+    The mode is an option of this write alone, so writes that run at the same
+    time in one session do not affect each other.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_cols).parquet(path)
 
 
 def stage(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> DataFrame:

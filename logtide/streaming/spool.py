@@ -16,16 +16,21 @@ Arrival time is the file's modification time on the spool folder (the
 collector's clock when the finished file appeared), read in the session
 time zone, so a replayed file keeps its bucket.
 
-Exactly once: each micro-batch writes into partitions named by its
-``batch_id`` and replaces them if the batch is replayed after a failure, so
-a restart from the checkpoint neither loses nor duplicates a file. Line
-numbers are exact: they are recovered per batch from each input split's
+Exactly once: each micro-batch writes into partitions named by its stream
+and number, and replaces them if the batch is replayed after a failure, so a
+restart from the checkpoint neither loses nor duplicates a file. Several
+streams can share an output folder; the same source with a new checkpoint is
+refused, because it would land every file again. A file is read however old
+it is; give ``archive_dir`` to move finished files away and keep the listing
+short. A stored table of lines (``table_stream``) can be read in place of a
+spool folder. Line numbers of files are exact: they are recovered per batch from each input split's
 offset (``text_logs.number_lines``), so a large file is never read whole by
 one task or held as one row.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +38,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtide.functions import dates
-from logtide.operators import clean, kpis
+from logtide.operators import clean, detail, kpis
 from logtide.operators.clean import HIT, REJECTED
-from logtide.schemas import HITS, SUMMARY
-from logtide.session import path_exists, remove_own_folder
+from logtide.schemas import DETAIL_COLUMNS, HITS, SPOOL_LINES, SUMMARY
+from logtide.session import list_names, path_exists, remove_own_folder, write_marker
 from logtide.sources.text_logs import number_lines
 from logtide.sources.writes import overwrite_partitions, stage
 
@@ -44,24 +49,28 @@ from logtide.sources.writes import overwrite_partitions, stage
 LOGDATE_IN_SPOOL_NAME = r"access_(.*)_[0-9]{2}00\.log$"
 
 DEFAULT_MAX_FILES = 100
+# Spark's file source skips files older than this, compared with the newest; the largest value means never.
+ANY_AGE = f"{2**63 - 1}ms"
 
 
 def spool_stream(
-    spark: SparkSession, spool_dir: str, max_files_per_trigger: int = DEFAULT_MAX_FILES, max_file_age: str = "7d"
+    spark: SparkSession, spool_dir: str, max_files_per_trigger: int = DEFAULT_MAX_FILES, archive_dir: str | None = None
 ) -> DataFrame:
     """Lines of new files in ``spool_dir`` as a stream, tagged with their file and arrival.
 
-    ``maxFilesPerTrigger`` bounds each micro-batch. ``maxFileAge`` is how
-    much older than the newest seen file a new file may be and still be read.
+    ``maxFilesPerTrigger`` bounds each micro-batch. Finished files move to
+    ``archive_dir``, if given.
     Lines end at ``\n`` only, so a ``\r`` stays part of its line.
     """
-    stream = (
+    reader = (
         spark.readStream.schema("value string")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", max_file_age)
+        .option("maxFileAge", ANY_AGE)
         .option("lineSep", "\n")
-        .text(spool_dir)
     )
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    stream = reader.text(spool_dir)
     return stream.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_name").alias("file"),
@@ -71,6 +80,30 @@ def spool_stream(
     )
 
 
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int = DEFAULT_MAX_FILES) -> DataFrame:
+    """A stored Parquet table of lines (``file, arrived_at, line_no, line``) as a stream of its files."""
+    reader = spark.readStream.schema(SPOOL_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("maxFileAge", ANY_AGE).parquet(path)
+
+
+def _stream_of(batch: DataFrame) -> str:
+    """The id that Spark keeps in the checkpoint of the query that runs ``batch``."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _batch_label(batch: DataFrame, batch_id: int, out_dir: str, source: str | DataFrame) -> str:
+    """Name of this batch in ``out_dir``; stops if another checkpoint already lands the same folder there."""
+    spark, stream = batch.sparkSession, _stream_of(batch)
+    if isinstance(source, str):
+        owners = f"{out_dir}/_sources/{hashlib.sha256(source.encode()).hexdigest()[:20]}"
+        known = list_names(spark, owners)
+        if any(k != stream for k in known):
+            raise ValueError(f"{source} is already read into {out_dir} with another checkpoint")
+        if not known:
+            write_marker(spark, f"{owners}/{stream}")
+    return f"{stream}-{batch_id}"
+
+
 def logdate_of_spool_file(file) -> F.Column:
     return F.regexp_extract(file, LOGDATE_IN_SPOOL_NAME, 1)
 
@@ -81,7 +114,9 @@ def _scratch(root: str, batch_id: int) -> str:
 
 
 def _numbered(batch: DataFrame, scratch: str) -> DataFrame:
-    """A micro-batch with exact ``line_no`` per file, staged once under ``scratch``."""
+    """A micro-batch with exact ``line_no`` per file, staged once under ``scratch`` unless it has them."""
+    if "line_no" in batch.columns:
+        return batch
     positioned = batch.withColumn("_mid", F.monotonically_increasing_id())
     positioned.write.mode("errorifexists").parquet(f"{scratch}/lines")
     snap = batch.sparkSession.read.parquet(f"{scratch}/lines")
@@ -110,13 +145,17 @@ def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, name: str |
     return writer.start()
 
 
+def _lines_of(spark: SparkSession, source: str | DataFrame, max_files: int, archive_dir: str | None) -> DataFrame:
+    return spool_stream(spark, source, max_files, archive_dir) if isinstance(source, str) else source
+
+
 def land_log_stream(
     spark: SparkSession,
-    spool_dir: str,
+    source: str | DataFrame,
     landing_dir: str,
     checkpoint: str,
     max_files_per_trigger: int = DEFAULT_MAX_FILES,
-    max_file_age: str = "7d",
+    archive_dir: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Land new spool files into ``landing_dir``, partitioned by arrival date.
@@ -126,20 +165,21 @@ def land_log_stream(
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        label = _batch_label(batch, batch_id, landing_dir, source)
         scratch = _scratch(landing_dir, batch_id)
         rows = _numbered(batch, scratch).select(
-            "file", "line_no", "line", "arrived_at", *arrival_columns(F.col("arrived_at")), F.lit(batch_id).alias("batch_id")
+            "file", "line_no", "line", "arrived_at", *arrival_columns(F.col("arrived_at")), F.lit(label).alias("batch_id")
         )
         overwrite_partitions(rows, landing_dir, ["ingest_date", "batch_id"])
         remove_own_folder(batch.sparkSession, scratch)
 
-    stream = spool_stream(spark, spool_dir, max_files_per_trigger, max_file_age)
+    stream = _lines_of(spark, source, max_files_per_trigger, archive_dir)
     return _start(stream, land, checkpoint, available_now, None)
 
 
 def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landed rows as a batch table."""
-    schema = "file string, line_no bigint, line string, arrived_at timestamp_ntz, bucket timestamp_ntz, ingest_date string, batch_id bigint"
+    schema = "file string, line_no bigint, line string, arrived_at timestamp_ntz, bucket timestamp_ntz, ingest_date string, batch_id string"
     if not path_exists(spark, landing_dir):
         return spark.createDataFrame([], schema).drop("batch_id")
     return spark.read.schema(schema).parquet(landing_dir).drop("batch_id")
@@ -147,12 +187,12 @@ def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def stream_clean_hits(
     spark: SparkSession,
-    spool_dir: str,
+    source: str | DataFrame,
     hits_dir: str,
     rejects_dir: str,
     checkpoint: str,
     max_files_per_trigger: int = DEFAULT_MAX_FILES,
-    max_file_age: str = "7d",
+    archive_dir: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Clean new spool files into hits (partitioned by log day) and rejected lines.
@@ -162,12 +202,12 @@ def stream_clean_hits(
     """
 
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
+        s, label = batch.sparkSession, _batch_label(batch, batch_id, hits_dir, source)
         scratch = _scratch(hits_dir, batch_id)
         numbered = _numbered(batch, scratch).withColumn("logdate", logdate_of_spool_file(F.col("file")))
         labelled = clean.classify(numbered.select("logdate", "file", "line_no", "line"))
         staged = stage(
-            labelled.where(F.col("outcome") != clean.STATIC).withColumn("batch_id", F.lit(batch_id)),
+            labelled.where(F.col("outcome") != clean.STATIC).withColumn("batch_id", F.lit(label)),
             f"{scratch}/classified",
         )
         hits = staged.where(F.col("outcome") == HIT).select("logdate", "file", "line_no", "ip", "time", "url", "batch_id")
@@ -176,45 +216,45 @@ def stream_clean_hits(
         overwrite_partitions(rejects, rejects_dir, ["batch_id"])
         remove_own_folder(s, scratch)
 
-    stream = spool_stream(spark, spool_dir, max_files_per_trigger, max_file_age)
+    stream = _lines_of(spark, source, max_files_per_trigger, archive_dir)
     return _start(stream, clean_batch, checkpoint, available_now, None)
 
 
 def read_stream_hits(spark: SparkSession, hits_dir: str) -> DataFrame:
-    schema = "ip string, time string, url string, file string, line_no bigint, logdate string, batch_id bigint"
+    schema = "ip string, time string, url string, file string, line_no bigint, logdate string, batch_id string"
     if not path_exists(spark, hits_dir):
         return spark.createDataFrame([], HITS)
     return spark.read.schema(schema).parquet(hits_dir).select(*[f.name for f in HITS.fields])
 
 
 def read_stream_rejects(spark: SparkSession, rejects_dir: str) -> DataFrame:
-    schema = "file string, line_no bigint, line string, error string, logdate string, batch_id bigint"
+    schema = "file string, line_no bigint, line string, error string, logdate string, batch_id string"
     if not path_exists(spark, rejects_dir):
         return spark.createDataFrame([], "file string, line_no bigint, line string, error string")
     return spark.read.schema(schema).parquet(rejects_dir).select("file", "line_no", "line", "error")
 
 
-COUNTS_SCHEMA = "key_ip string, n bigint, r bigint, logdate string, batch_id bigint"
+COUNTS_SCHEMA = "key_ip string, n bigint, r bigint, logdate string, batch_id string"
 
 
-def _write_batch_counts(batch: DataFrame, counts_dir: str, batch_id: int) -> None:
+def _write_batch_counts(batch: DataFrame, counts_dir: str, label: str) -> None:
     """Store one micro-batch's per-(logdate, key_ip) counts under its ``batch_id``.
 
     The counts are partial sums of this batch only; a replayed batch reads
     the same files and replaces its own partitions, so nothing is counted
     twice. Stored partitions are never read back or rewritten here.
     """
-    counts = kpis.ip_day_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    counts = kpis.ip_day_counts(batch).withColumn("batch_id", F.lit(label))
     overwrite_partitions(counts.select("key_ip", "n", "r", "logdate", "batch_id"), f"{counts_dir}/data", ["logdate", "batch_id"])
 
 
 def stream_daily_report(
     spark: SparkSession,
-    spool_dir: str,
+    source: str | DataFrame,
     counts_dir: str,
     checkpoint: str,
     max_files_per_trigger: int = DEFAULT_MAX_FILES,
-    max_file_age: str = "7d",
+    archive_dir: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep per-day, per-address hit counts up to date from new spool files.
@@ -228,9 +268,13 @@ def stream_daily_report(
     day. Lines that are not hits keep their day in the counts with zero
     hits, so a day with no hits still has a row.
     """
-    stream = spool_stream(spark, spool_dir, max_files_per_trigger, max_file_age)
+    stream = _lines_of(spark, source, max_files_per_trigger, archive_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch_counts(batch, counts_dir, _batch_label(batch, batch_id, counts_dir, source))
+
     inputs = clean.kpi_inputs(stream.select(logdate_of_spool_file(F.col("file")).alias("logdate"), "line"))
-    return _start(inputs, lambda df, batch_id: _write_batch_counts(df, counts_dir, batch_id), checkpoint, available_now, None)
+    return _start(inputs, write, checkpoint, available_now, None)
 
 
 def read_stream_report(spark: SparkSession, counts_dir: str) -> DataFrame:
@@ -242,3 +286,44 @@ def read_stream_report(spark: SparkSession, counts_dir: str) -> DataFrame:
         F.sum("n").cast("long").alias("n"), F.sum("r").cast("long").alias("r")
     )
     return kpis.summarize(counts).select(*[f.name for f in SUMMARY.fields])
+
+
+WINNERS_SCHEMA = "row_key string, ip string, time string, url string, file string, line_no bigint, day string, batch_id string"
+
+
+def stream_detail_loads(
+    spark: SparkSession,
+    source: str | DataFrame,
+    winners_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int = DEFAULT_MAX_FILES,
+    archive_dir: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the detail table current: store the last hit per key of each micro-batch, by day.
+
+    The place in file order is stored with each record, so a file that
+    arrives late never replaces a hit of a later file. Nothing stored is
+    rewritten, so lookups (``read_stream_detail``) can run at any time.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        label = _batch_label(batch, batch_id, winners_dir, source)
+        scratch = _scratch(winners_dir, batch_id)
+        lines = _numbered(batch, scratch).withColumn("logdate", logdate_of_spool_file(F.col("file")))
+        hits = clean.clean_hits(lines.select("logdate", "file", "line_no", "line"))
+        values = hits.select("file", "line_no", clean.text_value(*map(F.col, ("ip", "time", "url"))).alias("value"))
+        winners = detail.last_hit_per_key(detail.detail_row_keys(detail.complete_records(values)))
+        overwrite_partitions(winners.withColumn("batch_id", F.lit(label)), f"{winners_dir}/data", ["day", "batch_id"])
+        remove_own_folder(batch.sparkSession, scratch)
+
+    stream = _lines_of(spark, source, max_files_per_trigger, archive_dir)
+    return _start(stream, load, checkpoint, available_now, None)
+
+
+def read_stream_detail(spark: SparkSession, winners_dir: str, before: DataFrame) -> DataFrame:
+    """The detail table: ``before`` (as it was before the first file) with all streamed records put in."""
+    if not path_exists(spark, f"{winners_dir}/data"):
+        return before.select(*DETAIL_COLUMNS)
+    stored = spark.read.schema(WINNERS_SCHEMA).parquet(f"{winners_dir}/data")
+    return detail.merge_detail(before, detail.last_hit_per_key(stored, keep_order=False))

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("access_lines", "spool_lines", "cleaned_lines", "detail_current", "ip_lookups", "report_runs", "sent_summary")
+TABLES = ("access_lines", "spool_lines", "cleaned_lines", "detail_current", "ip_lookups", "day_lookups", "report_runs", "sent_summary")
 
 
 @pytest.fixture(scope="session")

@@ -13,8 +13,8 @@ STAMP = "[30/May/2013:17:38:20 +0800]"
 
 LINES = [
     # (name, line)
-    ("static", f'27.19.74.143 - - {STAMP} "GET /static/image/faq.gif HTTP/1.1" 200 1127'),
-    ("register", f'110.52.250.126 - - {STAMP} "GET /member.php?mod=register HTTP/1.1" 200 1292'),
+    ("static", f'203.0.113.9 - - {STAMP} "GET /static/logo.png HTTP/1.1" 200 512'),
+    ("register", f'198.51.100.7 - - {STAMP} "GET /member.php?mod=register HTTP/1.1" 200 640'),
     ("bad_day", '1.2.3.4 - - [32/May/2013:17:38:20 +0800] "GET /a HTTP/1.1" 200 1'),
     ("lower_month", '1.2.3.4 - - [30/may/2013:17:38:20 +0800] "GET /a HTTP/1.1" 200 1'),
     ("feb30", '1.2.3.4 - - [30/Feb/2013:17:38:20 +0800] "GET /a HTTP/1.1" 200 1'),
@@ -42,12 +42,12 @@ def test_parse_fields(spark):
     rows, _ = _parsed(spark)
     r = rows["static"]
     assert (r.ip, r.time, r.tz_offset, r.request, r.status, r.traffic, r.error) == (
-        "27.19.74.143",
+        "203.0.113.9",
         "20130530173820",
         "+0800",
-        "GET /static/image/faq.gif HTTP/1.1",
+        "GET /static/logo.png HTTP/1.1",
         "200",
-        "1127",
+        "512",
         None,
     )
     assert rows["inner_quotes"].request == 'GET /a"b" HTTP/1.1'
