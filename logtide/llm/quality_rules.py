@@ -70,7 +70,7 @@ def _repeated_words(words: Column) -> Column:
         widths = F.transform(at, lambda p, j: F.least(F.lit(3), F.coalesce(F.get(at, j + 1) - p, F.lit(3))))
         return F.aggregate(widths, F.lit(0), lambda a, b: a + b)
 
-    return covered(words).cast("long")
+    return _bind(F.transform(words, lambda x: F.xxhash64(x)), covered).cast("long")
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -119,10 +119,13 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
     ``measured`` has ``lang``, ``source`` and ``measures``. ``level`` is 0 for a
     language and source, 1 for a language, 3 for all documents.
     """
-    good = measured.where(~F.col("measures.base_failed")).select("lang", "source", *[f"measures.{r}" for r in SLACK])
+    # Nulls instead of a filter, which would be pushed down and measure every text twice.
+    good = ~F.col("measures.base_failed")
+    rates = [F.when(good, F.col(f"measures.{r}")).alias(r) for r in SLACK]
+    usable = measured.select("lang", "source", good.cast("int").alias("good"), *rates)
     quartiles = [F.percentile_approx(r, [0.25, 0.5, 0.75], ACCURACY).alias(r) for r in SLACK]
-    return good.groupingSets([["lang", "source"], ["lang"], []], "lang", "source").agg(
-        F.grouping_id().cast("int").alias("level"), F.count("*").alias("n"), *quartiles
+    return usable.groupingSets([["lang", "source"], ["lang"], []], "lang", "source").agg(
+        F.grouping_id().cast("int").alias("level"), F.sum("good").alias("n"), *quartiles
     )
 
 

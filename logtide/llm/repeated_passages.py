@@ -97,11 +97,24 @@ class Anchored:
 
 
 def _anchors(batches, window: int, phrase: int) -> Iterator[pa.RecordBatch]:
+    """The anchors of each document, each once with its number of occurrences."""
     for batch in slices(batches, "text"):
         found = Anchored(raw_texts(batch.column("text")), window, phrase)
         first, _ = found.runs()
-        docs = batch.column("doc").take(pa.array(found.document[first]))
-        yield pa.RecordBatch.from_arrays([docs, pa.array(found.anchor[first], pa.int64())], names=["doc", "anchor"])
+        document, anchor = found.document[first], found.anchor[first]
+        order = np.lexsort((anchor, document))
+        document, anchor = document[order], anchor[order]
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (np.diff(document) != 0) | (anchor[1:] != anchor[:-1])
+        at = np.flatnonzero(new)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc").take(pa.array(document[at])),
+                pa.array(anchor[at], pa.int64()),
+                pa.array(np.diff(np.append(at, len(order))), pa.int64()),
+            ],
+            names=["doc", "anchor", "times"],
+        )
 
 
 def _counting(sizes: np.ndarray) -> np.ndarray:
@@ -269,9 +282,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, phrase: int = 8) -> DataFr
     source = source.withColumns({"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))), "tag": F.hash("text")})
 
     anchors = source.select("doc", "text").mapInArrow(
-        functools.partial(_anchors, window=window, phrase=phrase), "doc bigint, anchor bigint"
+        functools.partial(_anchors, window=window, phrase=phrase), "doc bigint, anchor bigint, times bigint"
     )
-    counts = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    counts = anchors.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1")
     repeated = anchors.join(counts, "anchor").groupBy("doc").agg(
         F.collect_set("anchor").alias("anchors"),
         F.collect_set(F.when(F.col("n") > POPULAR, F.col("anchor"))).alias("popular"),
