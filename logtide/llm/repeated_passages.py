@@ -130,6 +130,9 @@ def _segments(batches, window: int, phrase: int) -> Iterator[pa.RecordBatch]:
             continue
         batch = pa.Table.from_batches([batch]).sort_by([("doc", "ascending"), ("tag", "ascending")]).combine_chunks()
         batch = batch.to_batches()[0]
+        # Fully equal rows are one document: only the first is searched.
+        docs, tags = batch.column("doc").to_numpy(), batch.column("tag").to_numpy()
+        batch = batch.filter(pa.array(np.append(True, (docs[1:] != docs[:-1]) | (tags[1:] != tags[:-1]))))
         found = Anchored(raw_texts(batch.column("text")), window, phrase)
         first, sizes = found.runs()
         repeated = np.isin(found.anchor[first], batch.column("anchors").flatten().to_numpy())
@@ -147,10 +150,12 @@ def _segments(batches, window: int, phrase: int) -> Iterator[pa.RecordBatch]:
         sent = np.zeros(len(codes), dtype=bool)
         sent[np.unique(codes, return_index=True)[1]] = True
         owner = found.document[first]
+        docs = batch.column("doc").to_numpy()[owner]
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(np.where(popular, by_words, found.anchor[first])),
-                batch.column("doc").take(pa.array(owner)),
+                # Segments without words are settled, so they are spread by document.
+                pa.array(np.where(sent, np.where(popular, by_words, found.anchor[first]), docs)),
+                pa.array(docs),
                 batch.column("tag").take(pa.array(owner)),
                 pa.array((place - found.starts[owner]).astype(np.int32)),
                 pa.array(sizes.astype(np.int32)),

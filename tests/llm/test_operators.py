@@ -65,7 +65,7 @@ def test_repeated_passages(docs, rows, monkeypatch, popular):
                 covered.update(range(i, i + 20))
             seen.add(window)
         want[doc_id] = (len(words), len(covered), b" ".join(w for i, w in enumerate(words) if i not in covered).decode())
-    got = repeated_passages.remove_repeats(docs).collect()
+    got = repeated_passages.remove_repeats(docs.coalesce(1)).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == want
 
