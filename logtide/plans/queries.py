@@ -268,7 +268,7 @@ def detail_from_access_log_query(spark: SparkSession, tables_dir: str) -> DataFr
 def detail_layout_query(spark: SparkSession, tables_dir: str, files_per_day: int = DEFAULT_FILES_PER_DAY) -> DataFrame:
     """The detail table rewritten clustered by day and address."""
     path = f"{work_dir(spark, 'detail-layout')}/detail"
-    return detail_store.layout_detail(spark, tables.detail_current(spark, tables_dir), path, files_per_day, _name("detail"))
+    return detail_store.layout_detail(spark, tables.detail_current(spark, tables_dir), path, files_per_day)
 
 
 def lookup_hits_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,9 +293,7 @@ def lookup_loaded_detail_query(spark: SparkSession, tables_dir: str) -> DataFram
 def detail_lookup_by_day_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookups that name one day, answered from that day's partition of the laid-out detail table."""
     path = f"{work_dir(spark, 'lookup-by-day')}/detail"
-    stored = detail_store.layout_detail(
-        spark, tables.detail_current(spark, tables_dir), path, DEFAULT_FILES_PER_DAY, _name("detail")
-    )
+    stored = detail_store.layout_detail(spark, tables.detail_current(spark, tables_dir), path, DEFAULT_FILES_PER_DAY)
     return lookup.lookup_days(tables.load(spark, tables_dir, "day_lookups"), stored)
 
 

@@ -21,8 +21,8 @@ def summary_line(summary: DataFrame) -> DataFrame:
 
 
 def write_summary_files(summary: DataFrame, folder: str) -> None:
-    """Write one folder of delimited text files for one report (replacing it)."""
-    summary_line(summary).select("value").write.mode("overwrite").text(folder)
+    """Write the delimited text files of one report to a new folder; stops if ``folder`` exists."""
+    summary_line(summary).select("value").write.text(folder)
 
 
 def read_summary_lines(spark: SparkSession, folder: str) -> DataFrame:
