@@ -15,11 +15,12 @@ from logtide.llm import mixing, piece_bpe, quality_rules, repeated_passages, sim
 from logtide.llm.queries import PIECE_BPE, tokenizer_file
 from logtide.session import work_dir
 from logtide.sources import tables
+from logtide.sources.writes import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the base rules or stand out from their language and source."""
-    measured = quality_rules.with_measures(docs)
+    measured = stage(quality_rules.with_measures(docs), work_dir(spark, "text-measures"))  # used twice
     return quality_rules.judge(measured, quality_rules.usual_ranges(measured)).where("kept").select(*docs.columns)
 
 
@@ -61,7 +62,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the stored documents; the result is read from the last stage's files."""
     docs, path = tables.load(spark, folder, "documents"), work_dir(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, folder).write.parquet(f"{path}/{number}")
+    for number, (_, apply) in enumerate(STAGES, 1):
+        apply(spark, docs, folder).write.parquet(f"{path}/{number}")
         docs = spark.read.parquet(f"{path}/{number}")
     return docs
