@@ -24,6 +24,8 @@ HIT = "hit"
 STATIC = "static"
 REJECTED = "rejected"
 
+HIT_FIELDS = ["ip", "time", "request", "error"]
+
 
 def drop_static_requests(parsed: DataFrame, prefixes=urls.STATIC_PREFIXES) -> DataFrame:
     """Parsed rows without error whose request starts with no static prefix."""
@@ -52,7 +54,7 @@ def classify(raw: DataFrame, line_col: str = "line") -> DataFrame:
     Output: the input columns, then ``ip``, ``time``, ``url``, ``error`` and
     ``outcome``. ``url`` is set for hits only; ``error`` for rejected lines.
     """
-    p = parse_access_log(raw, line_col, keep_line=True)
+    p = parse_access_log(raw, line_col, keep_line=True, fields=HIT_FIELDS)
     static = urls.is_static(F.col("request"))
     is_hit = F.col("error").isNull() & ~static
     outcome = F.when(F.col("error").isNotNull(), F.lit(REJECTED)).when(static, F.lit(STATIC)).otherwise(F.lit(HIT))
@@ -68,7 +70,7 @@ def classify(raw: DataFrame, line_col: str = "line") -> DataFrame:
 
 def clean_hits(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Hits of raw lines: ``logdate, file, line_no, ip, time, url`` (plus other keys)."""
-    return hits_from_parsed(parse_access_log(raw, line_col))
+    return hits_from_parsed(parse_access_log(raw, line_col, fields=HIT_FIELDS))
 
 
 def kpi_inputs(raw: DataFrame, line_col: str = "line", marker: str = urls.REGISTRATION_MARKER) -> DataFrame:
@@ -78,7 +80,7 @@ def kpi_inputs(raw: DataFrame, line_col: str = "line", marker: str = urls.REGIST
     every log day of the input shows up in the KPIs even when no line of
     it is a hit, without a separate scan or join.
     """
-    p = parse_access_log(raw, line_col)
+    p = parse_access_log(raw, line_col, fields=["ip", "request", "error"])
     is_hit = F.col("error").isNull() & ~urls.is_static(F.col("request"))
     url = urls.request_url(F.col("request"))
     return p.select(

@@ -6,17 +6,13 @@ ip is equal as an exact string (a null lookup ip matches every row) and
 being open. Rows whose time is not a valid time (detail rows with a null
 day) only match lookups with no bound at all.
 
-No cross join is planned:
-
-* lookups with an address join the rows on ``ip`` (an equi-join; the
-  lookups are broadcast when their counted size is within
-  ``MAX_BROADCAST_ROWS``, else both sides are shuffled and adaptive
-  execution splits a skewed address);
-* lookups for any address join on an hour bucket: each lookup is expanded
-  to the hours its range covers (clamped to the hours present in the data,
-  so an open bound costs at most the data's span), and each row has exactly
-  one bucket, so every pair is produced once and the range test runs only
-  on candidates of the right hour.
+The rows are joined with the lookups in one pass and no cross join: each row
+carries two keys, its address and its hour, and each lookup is keyed by its
+address or, for any address, by the hours of the data that its range
+touches. The hours come from the data itself, so an open bound or a stray
+year adds no hour without rows. The keyed lookups are broadcast when their
+counted size is within ``MAX_BROADCAST_ROWS``; beyond it both sides are
+shuffled and adaptive execution splits a hot address.
 """
 
 from __future__ import annotations
@@ -32,27 +28,23 @@ NO_TIME = "none"
 MAX_BROADCAST_ROWS = sizing.MAX_BROADCAST_ROWS
 
 
-def _sized(small: DataFrame) -> DataFrame:
-    return sizing.for_join(small, MAX_BROADCAST_ROWS)
+def _hour(time: Column) -> Column:
+    return time.substr(1, 10)
 
 
-def _hour_ts(hour_text: Column) -> Column:
-    return F.when(
-        hour_text.rlike(r"^[0-9]{10}$"),
-        F.try_make_timestamp_ntz(
-            hour_text.substr(1, 4).try_cast("int"),
-            hour_text.substr(5, 2).try_cast("int"),
-            hour_text.substr(7, 2).try_cast("int"),
-            hour_text.substr(9, 2).try_cast("int"),
-            F.lit(0),
-            F.lit(0),
-        ),
-    )
+def _address_key(ip: Column) -> Column:
+    return F.concat(F.lit("ip "), ip)
 
 
-def _in_range(lk: str, row_time: Column) -> Column:
-    start, end = F.col(f"{lk}.start_time"), F.col(f"{lk}.end_time")
-    return (start.isNull() | (row_time >= start)) & (end.isNull() | (row_time < end))
+def _keyed_lookups(lookups: DataFrame, hours: DataFrame) -> DataFrame:
+    """One row per lookup and key it can match; ``hours`` is one row with the hours of the data."""
+    start, end, key = F.col("start_time"), F.col("end_time"), F.col("_key")
+    touched = (start.isNull() | (key >= _hour(start))) & (end.isNull() | (key <= _hour(end)))
+    unbounded = start.isNull() & end.isNull()
+    by_address = lookups.where("ip is not null").withColumn("_key", _address_key(F.col("ip")))
+    any_address = lookups.where("ip is null").withColumn("_hours", hours.scalar()).withColumn("_key", F.explode("_hours"))
+    any_address = any_address.where(F.when(key == NO_TIME, unbounded).otherwise(touched)).drop("_hours")
+    return by_address.unionByName(any_address).select("lookup_id", "start_time", "end_time", "_key")
 
 
 def match_lookups(lookups: DataFrame, rows: DataFrame, valid_time: Column | None = None) -> DataFrame:
@@ -62,55 +54,17 @@ def match_lookups(lookups: DataFrame, rows: DataFrame, valid_time: Column | None
     a real time (default: all non-null times).
     """
     valid = valid_time if valid_time is not None else F.col("time").isNotNull()
-    row_cols = rows.columns
-    lk = lookups.select("lookup_id", "ip", "start_time", "end_time")
-    unbounded = F.col("l.start_time").isNull() & F.col("l.end_time").isNull()
-
-    marked = rows.withColumn("_valid", valid)
-    r = marked.alias("r")
-
-    # Lookups with an address: equi-join on ip, then the range test.
-    with_ip = _sized(lk.where(F.col("ip").isNotNull())).alias("l")
-    by_ip = r.join(with_ip, F.col("r.ip") == F.col("l.ip")).where(
-        _in_range("l", F.col("r.time")) & (F.col("r._valid") | unbounded)
-    )
-    out_ip = by_ip.select(F.col("l.lookup_id"), *[F.col(f"r.{c}") for c in row_cols])
-
-    # Lookups for any address: equi-join on the hour bucket.
-    any_ip = lk.where(F.col("ip").isNull())
-    bucketed_rows = marked.withColumn(
-        "_bucket", F.when(F.col("_valid"), F.col("time").substr(1, 10)).otherwise(F.lit(NO_TIME))
-    )
-    span = (
-        bucketed_rows.where(F.col("_valid"))
-        .agg(F.min("_bucket").alias("lo"), F.max("_bucket").alias("hi"))
-        .first()
-    )
-    if span is None or span["lo"] is None:
-        lo_data = hi_data = None
-    else:
-        lo_data, hi_data = span["lo"], span["hi"]
-
-    if lo_data is None:
-        hours = F.array().cast("array<string>")
-    else:
-        lo = F.greatest(F.coalesce(_hour_ts(F.col("start_time").substr(1, 10)), F.lit(None)), _hour_ts(F.lit(lo_data)))
-        hi = F.least(F.coalesce(_hour_ts(F.col("end_time").substr(1, 10)), F.lit(None)), _hour_ts(F.lit(hi_data)))
-        seq = F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))
-        hours = F.when(lo <= hi, F.transform(seq, lambda h: F.date_format(h, "yyyyMMddHH"))).otherwise(
-            F.array().cast("array<string>")
-        )
-    no_bound = F.col("start_time").isNull() & F.col("end_time").isNull()
-    buckets = F.when(no_bound, F.concat(hours, F.array(F.lit(NO_TIME)))).otherwise(hours)
-    expanded = any_ip.select("lookup_id", "start_time", "end_time", F.explode(buckets).alias("_bucket"))
-    expanded = _sized(expanded).alias("l")
-    by_hour = (
-        bucketed_rows.alias("r")
-        .join(expanded, F.col("r._bucket") == F.col("l._bucket"))
-        .where(_in_range("l", F.col("r.time")) | (F.col("l._bucket") == NO_TIME))
-    )
-    out_any = by_hour.select(F.col("l.lookup_id"), *[F.col(f"r.{c}") for c in row_cols])
-    return out_ip.unionByName(out_any)
+    hour = F.when(valid, _hour(F.col("time"))).otherwise(NO_TIME)
+    hours = rows.select(hour.alias("hour")).agg(F.collect_set("hour"))
+    keyed = _keyed_lookups(lookups.select("lookup_id", "ip", "start_time", "end_time"), hours)
+    keyed = sizing.for_join(keyed, MAX_BROADCAST_ROWS).alias("l")
+
+    keys = F.explode(F.array(_address_key(F.col("ip")), hour))
+    found = rows.select("*", valid.alias("_valid"), keys.alias("_key")).alias("r").join(keyed, "_key")
+    start, end, time = F.col("l.start_time"), F.col("l.end_time"), F.col("r.time")
+    in_range = F.col("_valid") & (start.isNull() | (time >= start)) & (end.isNull() | (time < end))
+    unbounded = start.isNull() & end.isNull()
+    return found.where(in_range | unbounded).select("lookup_id", *[F.col(f"r.{c}") for c in rows.columns])
 
 
 def lookup_hits(lookups: DataFrame, hits: DataFrame) -> DataFrame:
@@ -123,9 +77,12 @@ def lookup_detail(lookups: DataFrame, detail: DataFrame) -> DataFrame:
     """Matching detail rows: ``lookup_id, row_key, ip, time, url, day``.
 
     A row with a null day has no valid time and only matches lookups
-    without bounds.
+    without bounds. Days outside the ranges of all lookups are not read.
     """
-    rows = detail.select("row_key", "ip", "time", "url", "day")
+    first = lookups.agg(F.min(F.coalesce(F.col("start_time").substr(1, 8), F.lit("")))).scalar()
+    last = lookups.agg(F.max(F.coalesce(F.col("end_time").substr(1, 8), F.lit("~")))).scalar()
+    day = F.col("day")
+    rows = detail.select("row_key", "ip", "time", "url", "day").where(day.isNull() | ((day >= first) & (day <= last)))
     return match_lookups(lookups, rows, valid_time=F.col("day").isNotNull())
 
 

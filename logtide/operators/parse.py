@@ -7,6 +7,8 @@ a ``seq`` position) and works the same on batch and streaming DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,15 @@ ERRORS = (BAD_TIME, BAD_REQUEST, BAD_TAIL)
 PARSED_FIELDS = ["ip", "time", "tz_offset", "request", "status", "traffic", "error"]
 
 
-def parse_access_log(raw: DataFrame, line_col: str = "line", keep_line: bool = False, with_ts: bool = False) -> DataFrame:
+def parse_access_log(
+    raw: DataFrame, line_col: str = "line", keep_line: bool = False, fields: Sequence[str] = PARSED_FIELDS
+) -> DataFrame:
     """Split every line into ip, time, tz_offset, request, status, traffic, error.
 
     One output row per input row, repeats included. Columns other than the
     line are passed through in front of the parsed fields; ``keep_line``
-    also keeps the raw line and ``with_ts`` adds the ``timestamp_ntz`` time.
-    When ``error`` is set, only ``ip`` and ``error`` are non-null.
+    also keeps the raw line. Name the ``fields`` you need to compute only
+    those; ``ts``, the time as ``timestamp_ntz``, is there on request. When ``error`` is set, only ``ip`` and ``error`` are non-null.
 
     The work is staged so that each costly piece (the bracket regex, the
     split stamp, the calendar check) is computed once per line and later
@@ -61,7 +65,7 @@ def parse_access_log(raw: DataFrame, line_col: str = "line", keep_line: bool = F
     )
     staged = staged.withColumn("_error", error)
     ok = F.col("_error").isNull()
-    fields = {
+    parts = {
         "ip": clf.parse_ip(line),
         "time": F.when(ok, clf.parts_compact(F.col("_parts"))),
         "tz_offset": F.when(ok, clf.zone_of_bracket(F.col("_bracket"))),
@@ -71,9 +75,8 @@ def parse_access_log(raw: DataFrame, line_col: str = "line", keep_line: bool = F
         "error": F.col("_error"),
         "ts": F.when(ok, F.col("_ts")),
     }
-    names = PARSED_FIELDS + (["ts"] if with_ts else [])
     kept = passthrough + ([line_col] if keep_line else [])
-    parsed = F.inline(F.array(F.struct(*[fields[n].alias(n) for n in names])))
+    parsed = F.inline(F.array(F.struct(*[parts[n].alias(n) for n in fields])))
     return staged.select(*[F.col(c) for c in kept], parsed)
 
 
@@ -82,7 +85,7 @@ def rejected_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
 
     Parsed lines plus rejected lines equal the input rows.
     """
-    parsed = parse_access_log(raw, line_col, keep_line=True)
+    parsed = parse_access_log(raw, line_col, keep_line=True, fields=["error"])
     return parsed.where(F.col("error").isNotNull()).select(*[F.col(c) for c in raw.columns], "error")
 
 

@@ -19,11 +19,12 @@ from logtide.functions import dates
 from logtide.operators import clean, detail, kpis
 from logtide.operators.clean import HIT, REJECTED, STATIC, text_value
 from logtide.schemas import HITS, REJECTS, SUMMARY
-from logtide.session import list_names, write_marker
+from logtide.session import list_names, remove_own_folder, work_dir, write_marker
 from logtide.sources import catalog
 from logtide.sources.detail_store import upsert_detail
 from logtide.sources.reporting import export_new_days
 from logtide.sources.text_logs import write_cleaned_text
+from logtide.sources.writes import stage
 
 HIT_TABLE_COLUMNS = "file string, line_no bigint, ip string, time string, url string, logdate string"
 REJECT_TABLE_COLUMNS = "file string, line_no bigint, line string, error string, logdate string"
@@ -205,19 +206,23 @@ def load_detail_by_day(lines: DataFrame, table_path: str, progress_path: str) ->
     Each finished day leaves an empty marker file named after it in the
     folder ``progress_path``; a restart skips the days marked there, so
     rerunning a done day changes nothing. A day interrupted before it was
-    marked is simply loaded again, which gives the same table. Returns the
-    days loaded by this call.
+    marked is simply loaded again, which gives the same table. The open days
+    are stored by day first, so each load reads only its own lines. Returns
+    the days loaded by this call.
     """
-    spark = lines.sparkSession
-    days = sorted(r[0] for r in lines.select("logdate").distinct().collect() if r[0] is not None)
-    done = {unquote(name) for name in list_names(spark, progress_path)}
+    spark, work = lines.sparkSession, work_dir(lines.sparkSession, "lines-by-day")
+    done = [unquote(name) for name in list_names(spark, progress_path)]
+    # An empty partition value would read back as null, so the folders carry a prefix.
+    pending = lines.where(~F.col("logdate").isin(done)).withColumn("_folder", F.concat(F.lit("day "), "logdate"))
+    by_day = stage(pending.hint("rebalance", "_folder"), f"{work}/lines", ["_folder"])
+    days = sorted(r[0] for r in by_day.select("_folder").distinct().collect())
     loaded = []
-    for day in days:
-        if day in done:
-            continue
-        load_detail(lines.where(F.col("logdate") == day), table_path)
+    for folder in days:
+        day = folder.removeprefix("day ")
+        load_detail(by_day.where(F.col("_folder") == folder), table_path)
         write_marker(spark, f"{progress_path}/{quote(day, safe='')}")
         loaded.append(day)
+    remove_own_folder(spark, work)
     return loaded
 
 
