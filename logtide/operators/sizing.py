@@ -3,8 +3,8 @@
 The planner's estimates are poor exactly where this library joins a small
 side onto the data: an exploded frame is estimated without the explode, an
 aggregate at the size of its input, a checkpointed frame not at all. So the
-small side is counted (an action over that side only) and broadcast when
-within a bound; beyond it both sides are shuffled on the join key and
+small side is measured (an action over that side only) and broadcast when its
+rows and bytes are within bounds; beyond it both sides are shuffled on the join key and
 adaptive execution splits a skewed key.
 """
 
@@ -13,14 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to this many are broadcast; one row per file, split or lookup hour
-# is a few hundred bytes, so this bounds a broadcast to some hundred MB.
+# The most that is broadcast; the bytes are those of the rows written as JSON.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 
 
 def for_join(small: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``small`` hinted for a broadcast when it has at most ``max_rows`` rows, else for a merge join."""
+    """``small`` hinted for a broadcast when it is within ``max_rows`` and the byte limit, else for a merge join."""
     limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
-    if small.count() <= limit:
+    width = F.octet_length(F.to_json(F.struct("*"))).cast("long")
+    rows, size = small.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    if rows <= limit and size <= MAX_BROADCAST_BYTES:
         return F.broadcast(small)
     return small.hint("merge")
