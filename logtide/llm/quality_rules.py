@@ -7,9 +7,17 @@ they are built while reading and no group has to meet in one task. A rate far
 above the usual spread of its group rejects the document; letters per word
 may also be far below.
 
+A source full of junk must not make its junk usual. So the centre and spread
+of a source are bounded by the medians over all sources of its language, each
+source counted once, and those of a language by the medians over all sources.
+A source with a style of its own, such as code with many symbols, differs in
+nearly all of its documents: the bounds widen as far as even the tenth of its
+documents nearest to the usual centre stands out. Rates alone cannot tell such
+a style from a source with over nine tenths of junk.
+
 A group needs ``min_documents`` documents to speak for itself; otherwise the
-limits of its language apply, and then those of all documents. Everything
-runs as built-in expressions.
+limits of its language apply, and then those of all sources. Everything runs
+as built-in expressions.
 
 Defined cases: words are runs of characters other than space and U+0009 to
 U+000D; a null text has none. Null languages and sources form groups of their
@@ -34,6 +42,7 @@ MIN_WORDS = 50
 # Least spread that counts, per rate: below it, differences are not worth a rejection.
 SLACK = {"symbol_rate": 0.02, "repeated_line_rate": 0.1, "repeated_word_rate": 0.1, "word_length": 0.5}
 SPREADS = 4.0
+QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 ACCURACY = 1000
 
 
@@ -114,47 +123,70 @@ def with_measures(docs: DataFrame) -> DataFrame:
 
 
 def usual_ranges(measured: DataFrame) -> DataFrame:
-    """Quartiles of each rate by language and source, by language, and over all documents.
+    """``lang, source, n`` and the ``QUANTILES`` of each rate, over the ``n`` documents that pass the base rules.
 
-    ``measured`` has ``lang``, ``source`` and ``measures``. ``level`` is 0 for a
-    language and source, 1 for a language, 3 for all documents.
+    ``measured`` has ``lang``, ``source`` and ``measures``.
     """
     # Nulls instead of a filter, which would be pushed down and measure every text twice.
     good = ~F.col("measures.base_failed")
     rates = [F.when(good, F.col(f"measures.{r}")).alias(r) for r in SLACK]
     usable = measured.select("lang", "source", good.cast("int").alias("good"), *rates)
-    quartiles = [F.percentile_approx(r, [0.25, 0.5, 0.75], ACCURACY).alias(r) for r in SLACK]
-    return usable.groupingSets([["lang", "source"], ["lang"], []], "lang", "source").agg(
-        F.grouping_id().cast("int").alias("level"), F.sum("good").alias("n"), *quartiles
+    quantiles = [F.percentile_approx(r, QUANTILES, ACCURACY).alias(r) for r in SLACK]
+    return usable.groupBy("lang", "source").agg(F.sum("good").alias("n"), *quantiles)
+
+
+def _bounded(own: Column, usual: Column, n: Column, min_documents: int) -> Column:
+    """Centre and spread of a group of ``n`` documents, given those that are usual around it."""
+    apart = F.greatest(own.low - usual.middle, usual.middle - own.high, F.lit(0.0))
+    room = SPREADS * apart
+    middle = F.greatest(F.least(own.middle, usual.middle + room), usual.middle - room)
+    spread = F.least(own.spread, usual.spread + room)
+    speaks = n >= min_documents
+    return F.struct(
+        F.when(speaks, middle).otherwise(usual.middle).alias("middle"), F.when(speaks, spread).otherwise(usual.spread).alias("spread")
+    )
+
+
+def group_limits(ranges: DataFrame, min_documents: int = 100) -> DataFrame:
+    """``lang, source`` and the ``middle`` and ``spread`` of each rate that its documents are held against."""
+    parts = ("low", "middle", "high", "spread")
+
+    def described(rate: str) -> Column:
+        low, first, middle, third, high = (F.col(rate)[i] for i in range(len(QUANTILES)))
+        values = (low, middle, high, F.greatest(third - first, F.lit(SLACK[rate])))
+        return F.struct(*[v.alias(p) for v, p in zip(values, parts, strict=True)]).alias(rate)
+
+    def medians(rate: str) -> Column:
+        return F.struct(*[F.percentile_approx(f"{rate}.{p}", 0.5).alias(p) for p in parts])
+
+    sources = ranges.where("n > 0").select("lang", "source", "n", *[described(r) for r in SLACK])
+    everyone = sources.agg(*[medians(r).alias(f"_all_{r}") for r in SLACK])
+    languages = sources.groupBy(F.col("lang").alias("_k")).agg(F.sum("n").alias("_n"), *[medians(r).alias(r) for r in SLACK])
+    languages = languages.join(F.broadcast(everyone)).select(  # one row
+        "_k", *[_bounded(F.col(r), F.col(f"_all_{r}"), F.col("_n"), min_documents).alias(f"_usual_{r}") for r in SLACK]
+    )
+    joined = sources.join(sizing.for_join(languages.checkpoint()), F.col("lang").eqNullSafe(F.col("_k")))
+    return joined.select(
+        "lang", "source", *[_bounded(F.col(r), F.col(f"_usual_{r}"), F.col("n"), min_documents).alias(r) for r in SLACK]
     )
 
 
 def judge(measured: DataFrame, ranges: DataFrame, min_documents: int = 100) -> DataFrame:
     """``measured`` with ``kept``: true where no rate is far from what is usual in the document's group.
 
-    ``ranges`` has few rows per source and is stored first, so that it is
-    counted cheaply; documents are shuffled only if it is too large to send.
+    ``ranges`` has one row per language and source and is stored first, so that
+    it is counted cheaply; documents are shuffled only if it is too large to send.
     """
     checkpoint_root(measured.sparkSession)
-    limits, ranges = F.struct(*SLACK), ranges.checkpoint()
-    mine = ranges.where(f"level = 0 and n >= {min_documents}").select(
-        F.col("lang").alias("_l"), F.col("source").alias("_s"), limits.alias("_mine")
+    limits = group_limits(ranges.checkpoint(), min_documents).checkpoint()
+    limits = limits.select(F.col("lang").alias("_l"), F.col("source").alias("_s"), F.struct(*SLACK).alias("_usual"))
+    joined = measured.join(
+        sizing.for_join(limits), F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s")), "left"
     )
-    language = ranges.where(f"level = 1 and n >= {min_documents}").select(F.col("lang").alias("_k"), limits.alias("_language"))
-    everyone = ranges.where("level = 3").select(limits.alias("_all"))
-    joined = (
-        measured.join(sizing.for_join(mine), F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s")), "left")
-        .join(sizing.for_join(language), F.col("lang").eqNullSafe(F.col("_k")), "left")
-        .join(F.broadcast(everyone), how="left")  # one row
-    )
-    usual = F.coalesce("_mine", "_language", "_all")
     far = F.lit(False)
-    for rate, slack in SLACK.items():
-        low, middle, high = (usual[rate][i] for i in range(3))
-        spread = SPREADS * F.greatest(high - low, F.lit(slack))
-        far = far | (F.col("measures")[rate] > middle + spread)
+    for rate in SLACK:
+        usual = F.col("_usual")[rate]
+        far = far | (F.col("measures")[rate] > usual.middle + SPREADS * usual.spread)
         if rate == "word_length":
-            far = far | (F.col("measures")[rate] < middle - spread)
-    return joined.withColumn("kept", ~F.col("measures.base_failed") & ~F.coalesce(far, F.lit(False))).drop(
-        "_l", "_s", "_k", "_mine", "_language", "_all"
-    )
+            far = far | (F.col("measures")[rate] < usual.middle - SPREADS * usual.spread)
+    return joined.withColumn("kept", ~F.col("measures.base_failed") & ~F.coalesce(far, F.lit(False))).drop("_l", "_s", "_usual")

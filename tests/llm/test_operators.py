@@ -143,6 +143,36 @@ def test_quality_measures_and_limits(spark, docs):
     assert quality_rules.judge(odd, quality_rules.usual_ranges(odd)).count() == docs.count()
 
 
+def judged_sources(spark, sources: dict[tuple[str, str], list[str]]) -> dict[tuple[str, str], list[bool]]:
+    """Whether each text is kept, by language and source."""
+    texts = [(lang, source, t) for (lang, source), found in sources.items() for t in found]
+    table = spark.createDataFrame([(i, t, lang, source, 0, "") for i, (lang, source, t) in enumerate(texts)], DOCS)
+    measured = quality_rules.with_measures(table)
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(measured, quality_rules.usual_ranges(measured)).collect()}
+    out: dict[tuple[str, str], list[bool]] = {}
+    for i, (lang, source, _) in enumerate(texts):
+        out.setdefault((lang, source), []).append(kept[i])
+    return out
+
+
+def prose(n: int) -> list[str]:
+    return [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(n)]
+
+
+def test_junk_of_a_source_is_not_usual(spark):
+    junk = [" ".join(f"w{i}$#%x{j}" for j in range(60)) for i in range(160)]  # made up for this test
+    sources = {("en", f"clean{k}"): prose(120) for k in range(3)}
+    sources |= {("en", "some"): prose(140) + junk[:60], ("en", "most"): prose(40) + junk, ("fr", "only"): prose(40) + junk}
+    got = judged_sources(spark, sources)
+    assert got == {k: [t not in junk for t in texts] for k, texts in sources.items()}
+
+
+def test_large_source_keeps_its_style(spark):
+    code = [" ".join(f"w{i}x{j}" + "&" * (j % 4 < 1 + i % 3) for j in range(60)) for i in range(150)]
+    got = judged_sources(spark, {("en", "a"): prose(120), ("en", "b"): prose(120), ("en", "code"): code})
+    assert all(all(kept) for kept in got.values())
+
+
 def test_quality_model_learns(spark):
     rng = random.Random(3)
     good = [" ".join(rng.choice("river stone light garden window".split()) + rng.choice("abc") for _ in range(60)) for _ in range(200)]
