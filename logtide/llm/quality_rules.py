@@ -15,9 +15,13 @@ nearly all of its documents: the bounds widen as far as even the tenth of its
 documents nearest to the usual centre stands out. Rates alone cannot tell such
 a style from a source with over nine tenths of junk.
 
-A group needs ``min_documents`` documents to speak for itself; otherwise the
-limits of its language apply, and then those of all sources. Everything runs
-as built-in expressions.
+The fewer documents a group has, the less they say about it. So its limits are
+those of a mixture of its own documents and ``min_documents`` usual ones of its
+language, whose limits are mixed with those of all sources in the same way. The
+spread of a mixture includes the distance of its parts, which leaves room for
+the style of a small source: with the default, seven alike documents are enough,
+while fewer are held against their language. Everything runs as built-in
+expressions.
 
 Defined cases: words are runs of characters other than space and U+0009 to
 U+000D; a null text has none. Null languages and sources form groups of their
@@ -136,14 +140,16 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
 
 
 def _bounded(own: Column, usual: Column, n: Column, min_documents: int) -> Column:
-    """Centre and spread of a group of ``n`` documents, given those that are usual around it."""
+    """Centre and spread of a group of ``n`` documents, mixed with ``min_documents`` that are usual around it."""
     apart = F.greatest(own.low - usual.middle, usual.middle - own.high, F.lit(0.0))
     room = SPREADS * apart
     middle = F.greatest(F.least(own.middle, usual.middle + room), usual.middle - room)
     spread = F.least(own.spread, usual.spread + room)
-    speaks = n >= min_documents
+    share = n / (n + F.lit(min_documents))
+    between = F.sqrt(share * (1 - share)) * F.abs(middle - usual.middle)
     return F.struct(
-        F.when(speaks, middle).otherwise(usual.middle).alias("middle"), F.when(speaks, spread).otherwise(usual.spread).alias("spread")
+        (share * middle + (1 - share) * usual.middle).alias("middle"),
+        (share * spread + (1 - share) * usual.spread + between).alias("spread"),
     )
 
 

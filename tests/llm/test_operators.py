@@ -167,9 +167,14 @@ def test_junk_of_a_source_is_not_usual(spark):
     assert got == {k: [t not in junk for t in texts] for k, texts in sources.items()}
 
 
-def test_large_source_keeps_its_style(spark):
-    code = [" ".join(f"w{i}x{j}" + "&" * (j % 4 < 1 + i % 3) for j in range(60)) for i in range(150)]
-    got = judged_sources(spark, {("en", "a"): prose(120), ("en", "b"): prose(120), ("en", "code"): code})
+@pytest.mark.parametrize("n", [12, 99, 100, 150])
+def test_source_keeps_its_style(spark, n):
+    code = [" ".join(f"w{i}x{j}" + "&" * (j % 4 < 1 + i % 3) for j in range(60)) for i in range(n)]
+    long_words = [" ".join(f"w{i}" + "x" * 9 + str(j) for j in range(60)) for i in range(n)]
+    junk = [" ".join(f"w{j}$#%" for j in range(60))]  # made up for this test
+    sources = {("en", "a"): prose(120), ("en", "b"): prose(120), ("en", "code"): code, ("rare", "c"): long_words, ("en", "one"): junk}
+    got = judged_sources(spark, sources)
+    assert got.pop(("en", "one")) == [False]
     assert all(all(kept) for kept in got.values())
 
 
