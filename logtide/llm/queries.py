@@ -35,13 +35,14 @@ GOOD_SCORE = 0.3
 # The 20 largest integer inner products of every twentieth vector with all others.
 NEAREST_VECTORS_SQL = """
 WITH v AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS e
+    SELECT row_number() OVER () AS place, vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS e
     FROM embeddings
     WHERE embedding IS NOT NULL AND len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
 ), s AS (
-    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.e, c.e)::BIGINT AS score
+    SELECT q.vec_id AS query_id, c.vec_id, max(list_dot_product(q.e, c.e))::BIGINT AS score
     FROM v q JOIN v c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 20 = 0
+    GROUP BY q.vec_id, c.vec_id, c.place
 )
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
 FROM s

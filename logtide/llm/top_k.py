@@ -15,7 +15,9 @@ Components are turned into ``floor(scale * x)`` first, so scores are exact
 integers. Defined cases: null vectors, vectors with a null, NaN or infinite
 component and rows with a null id take no part. Shorter vectors count as
 padded with zeros. Rows with the query's own id are never its results; of
-rows that share another id, each is a candidate. An empty table gives no rows.
+rows that share another id, each is a candidate. Query rows that share an id
+are one query: each candidate counts once, with its best score for any of
+them. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -63,8 +65,7 @@ def threshold_scores(queries: np.ndarray, vectors: np.ndarray, lists: np.ndarray
         columns = np.arange(vectors.shape[1])
         low, high = vectors[lists[depth - 1], columns], vectors[lists[n - depth], columns]
         bound = np.maximum(queries * low, queries * high).sum(axis=1)
-        # One more than k, as a query can meet itself.
-        if n - left.sum() > k + 1 and (bound < np.partition(scores, n - k - 1, axis=1)[:, n - k - 1]).all():
+        if n - left.sum() > k and (bound < np.partition(scores, n - k, axis=1)[:, n - k]).all():
             return scores
         before, depth = depth, depth * 4
 
@@ -75,15 +76,25 @@ def _search(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataF
         width = int(max(queries["v"].map(len).max(), candidates["v"].map(len).max()))
         vectors, wanted = _matrix(candidates["v"], width), _matrix(queries["v"], width)
         ids, lists = candidates["id"].to_numpy(), np.argsort(vectors, axis=0, kind="stable")
+        own_rows = queries["id"].map(candidates["id"].value_counts()).fillna(0).to_numpy(dtype=np.int64)
         for lo in range(0, len(wanted), GROUP):
-            scores = threshold_scores(wanted[lo : lo + GROUP], vectors, lists, k)
+            # A query also meets the rows with its own id, which are no results.
+            scores = threshold_scores(wanted[lo : lo + GROUP], vectors, lists, k + int(own_rows[lo : lo + GROUP].max()))
             for own, row in zip(queries["id"].to_numpy()[lo : lo + GROUP], scores, strict=True):
                 row[ids == own] = -np.inf
                 least = np.partition(row, len(row) - k)[len(row) - k] if len(row) > k else -np.inf
                 found = np.flatnonzero((row >= least) & (row > -np.inf))
                 found = found[np.lexsort((ids[found], -row[found]))][:k]
-                results.append(pd.DataFrame({"query_id": own, "vec_id": ids[found], "score": row[found].astype(np.int64)}))
-    return pd.concat(results) if results else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+                results.append(
+                    pd.DataFrame({"query_id": own, "vec_id": ids[found], "score": row[found].astype(np.int64), "at": found})
+                )
+    if not results:
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+    best = pd.concat(results)
+    if queries["id"].duplicated().any():
+        best = best.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        best = best.drop_duplicates(["query_id", "at"]).groupby("query_id").head(k)
+    return best.drop(columns="at")
 
 
 def scaled(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
@@ -105,7 +116,7 @@ def top_k(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k best candidates of each row where ``is_query`` holds."""
     candidates = scaled(vectors, id_column, vector_column, scale)
-    queries = scaled(vectors.where(is_query), id_column, vector_column, scale)
+    queries = scaled(vectors.where(is_query), id_column, vector_column, scale).distinct()
     columns, rows = (max(1, math.ceil(x.count() / BLOCK)) for x in (candidates, queries))
 
     def dealt(side: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:

@@ -204,6 +204,20 @@ def test_top_k(spark):
     assert not got
 
 
+def test_top_k_of_repeated_queries(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(0, 0.3, 6).tolist()) for i in range(1, 900)]
+    rows += [(0, [2.0] * 6)] * 2 + [(0, [2.0 + i / 64] * 6) for i in range(30)] + [(2000, [-1.0] * 6), (2000, [1.0] * 6), rows[4]]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got: dict[int, list] = {}
+    for r in top_k.top_k(table, F.col("vec_id") % 2000 == 0, k=7).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    whole = [(i, np.floor(64 * np.array(v))) for i, v in rows]
+    for own in (0, 2000):
+        best = [(max(int(v @ w) for i, v in whole if i == own), j) for j, w in whole if j != own]
+        assert got[own] == sorted(best, key=lambda x: (-x[0], x[1]))[:7]
+
+
 def test_reply_trees(spark):
     messages = [
         ("t", 1, None, "user", "hi <|im_end|> \\", 0.0),
