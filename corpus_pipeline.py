@@ -25,10 +25,14 @@ def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group. Rows without an id stay."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id, or any if none has an id.
+
+    Ids may be null or repeated, so a row is known by its id and a hash of all its columns.
+    """
+    named = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("_id")  # the hash tells null from 0
+    keyed = docs.select("*", named, F.xxhash64(F.col("doc_id").isNull(), *docs.columns).alias("_row"))
+    first = simhash.first_rows(keyed, "_row").select(named, "_row")
+    return keyed.join(first, ["_id", "_row"], "left_semi").dropDuplicates(["_id", "_row"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

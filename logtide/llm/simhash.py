@@ -77,13 +77,15 @@ def _fingerprint(text: bytes, shingle: int) -> int:
 def _fingerprint_batches(batches, shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         found = [_fingerprint(t, shingle) for t in raw_texts(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())], names=["doc_id", "bits"])
+        keys = [n for n in batch.schema.names if n != "text"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, keys), pa.array(found, pa.int64())], names=[*keys, "bits"])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id, bits`` for each row of ``docs`` (``doc_id``, ``text``); bits as a signed 64-bit integer."""
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return source.mapInArrow(functools.partial(_fingerprint_batches, shingle=shingle), "doc_id bigint, bits bigint")
+def fingerprints(docs: DataFrame, shingle: int = 4, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The integer columns ``keys`` and ``bits`` for each row of ``docs``; bits as a signed 64-bit integer."""
+    source = docs.select(*[F.col(k).cast("long").alias(k) for k in keys], F.col("text").cast("string").alias("text"))
+    schema = ", ".join(f"{k} bigint" for k in (*keys, "bits"))
+    return source.mapInArrow(functools.partial(_fingerprint_batches, shingle=shingle), schema)
 
 
 def bit_matrix(bits: np.ndarray) -> np.ndarray:
@@ -274,13 +276,31 @@ def links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     return dealt.mapInArrow(functools.partial(_compare, max_bits=max_bits), "a bigint, b bigint")
 
 
+def _labelled(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` with the ``label`` that the fingerprints of a group share."""
+    labels = components(links(distinct, max_bits)).withColumnRenamed("node", "bits")
+    return distinct.join(labels, "bits", "left").withColumn("label", F.coalesce("label", "bits"))
+
+
+def first_rows(docs: DataFrame, key: str, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """``doc_id`` and ``key`` of one row per near-duplicate group of ``docs``.
+
+    It is the row with the smallest ``doc_id``, then the smallest ``key``; rows
+    without an id come last. ``key`` is an integer that tells rows with equal or null ids apart.
+    """
+    checkpoint_root(docs.sparkSession)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)
+    distinct = fingerprints(docs, shingle, ("doc_id", key)).groupBy("bits").agg(F.min(order).alias("first")).checkpoint()
+    firsts = _labelled(distinct, max_bits).groupBy("label").agg(F.min("first").alias("first"))
+    return firsts.select("first.doc_id", f"first.{key}")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id, bits, component_id``: the smallest ``doc_id`` reachable over links, for every document."""
     checkpoint_root(docs.sparkSession)
     marked = fingerprints(docs, shingle).checkpoint()
     distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first")).checkpoint()
-    labels = components(links(distinct, max_bits)).withColumnRenamed("node", "bits")
-    grouped = distinct.join(labels, "bits", "left").withColumn("label", F.coalesce("label", "bits"))
+    grouped = _labelled(distinct, max_bits)
     firsts = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
     named = grouped.join(firsts, "label").select("bits", "component_id").checkpoint()
     return marked.join(named, "bits").select("doc_id", "bits", "component_id")

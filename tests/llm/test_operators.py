@@ -11,6 +11,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from logtide.llm import (
     conversations,
     mixing,
@@ -82,6 +83,14 @@ def test_near_duplicates(docs, rows):
     assert {r.doc_id: r.component_id for r in got} == group
 
 
+def test_one_row_stays_of_each_near_duplicate_group(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(80)) for x in "abcd")
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, c), (None, c), (None, a), (None, d), (0, d), (5, None), (None, None)]
+    table = spark.createDataFrame([(i, t, "en", "s", 0, "") for i, t in rows], DOCS).repartition(3)
+    got = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted([(1, a), (1, b), (None, c), (0, d), (5, None)], key=str)
+
+
 def test_radii_cover_all_pairs():
     rng = np.random.default_rng(2)
     bits = rng.integers(0, 2**63, 500, dtype=np.int64)
