@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from logtide.llm import (
     conversations,
+    jaccard_join,
     mixing,
     packed_tokens,
     piece_bpe,
     quality_model,
     quality_rules,
+    ranked_search,
     repeated_passages,
     simhash,
     token_counts,
@@ -35,9 +37,9 @@ GOOD_SCORE = 0.3
 # The 20 largest integer inner products of every twentieth vector with all others.
 NEAREST_VECTORS_SQL = """
 WITH v AS (
-    SELECT row_number() OVER () AS place, vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS e
+    SELECT row_number() OVER () AS place, vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS e
     FROM embeddings
-    WHERE embedding IS NOT NULL AND len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), s AS (
     SELECT q.vec_id AS query_id, c.vec_id, max(list_dot_product(q.e, c.e))::BIGINT AS score
     FROM v q JOIN v c ON q.vec_id <> c.vec_id
@@ -156,3 +158,13 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 512 tokens."""
     counted = token_counts.token_counts(tables.load(spark, folder, "documents"), tokenizer_file(BYTE_BPE))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of 5-word shingles of each document, and the smallest document that it is similar to."""
+    return jaccard_join.similar_documents(tables.load(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return ranked_search.search(tables.load(spark, folder, "documents"), tables.load(spark, folder, "benchmark"))
