@@ -36,6 +36,13 @@ def compact_day(text: Column) -> Column:
     return F.when(compact_timestamp(text).isNotNull(), text.substr(1, 8))
 
 
+def wall_seconds(text: Column) -> Column:
+    """Seconds from 1970 to a valid ``yyyyMMddHHmmss`` time as written, with no zone or daylight saving."""
+    day = F.unix_date(F.make_date(*[text.substr(at, n).cast("int") for at, n in ((1, 4), (5, 2), (7, 2))]))
+    hour, minute, second = (text.substr(at, 2).cast("long") for at in (9, 11, 13))
+    return day.cast("long") * 86400 + hour * 3600 + minute * 60 + second
+
+
 def previous_day_label(run_at: Column) -> Column:
     """Log day a run reports on: the calendar day before its date, ``yyyy_MM_dd``.
 

@@ -1,15 +1,18 @@
-"""Analyses of the cleaned hits beyond the daily figures: traffic by hour and page, and returning visitors."""
+"""Analyses of the cleaned hits beyond the daily figures: traffic by hour and page, returning visitors, unusual days."""
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions import urls
 
 DIMENSIONS = ("logdate", "hour", "page")
+# Log2 of the registers in a day's address sketch: 16 KB a day, with a standard error below 1%.
+SKETCH_SIZE = 14
+TRACKED_PAGES = 49_152
 
 
 def traffic_cube(hits: DataFrame) -> DataFrame:
@@ -69,3 +72,54 @@ def check_sent(report: DataFrame, sent: DataFrame) -> DataFrame:
             F.count("ours") > 0, F.count_if(F.col("theirs").isNotNull() & ~F.col("ours").eqNullSafe(F.col("theirs")))
         ).alias("stale_rows"),
     )
+
+
+def day_sketches(inputs: DataFrame) -> DataFrame:
+    """``logdate, sketch``: a mergeable summary of the distinct addresses of each log day, of fixed size.
+
+    ``inputs`` are those of ``clean.kpi_inputs``, so days without hits have an empty one.
+    """
+    return inputs.groupBy("logdate").agg(F.hll_sketch_agg("key_ip", F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def span_visitors(sketches: DataFrame) -> DataFrame:
+    """``first_day, last_day, ip_estimate`` for every span of log days, from their summaries alone.
+
+    For each first day, the summaries are merged one after the other, so a span
+    costs one more merge than the span before. A merged sketch gives an
+    estimate that no longer depends on the order of the hits; each one is
+    merged with itself to have that for single days too.
+    """
+    days = sketches.select(F.col("logdate").alias("last_day"), F.explode(F.array("sketch", "sketch")).alias("sketch"))
+    first = sketches.select(F.col("logdate").alias("first_day"))
+    spans = first.join(days, F.col("first_day") <= F.col("last_day"))
+    so_far = Window.partitionBy("first_day").orderBy("last_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = spans.withColumn("merged", F.hll_union_agg("sketch").over(so_far)).dropDuplicates(["first_day", "last_day"])
+    return merged.select("first_day", "last_day", F.hll_sketch_estimate("merged").alias("ip_estimate"))
+
+
+def busiest_pages(hits: DataFrame, pages: int = 100) -> DataFrame:
+    """``logdate, url, hits``: the most requested pages of each log day.
+
+    The counts come from a frequency sketch of fixed size that tasks merge.
+    They are exact while a day has fewer than ``TRACKED_PAGES`` different
+    pages; beyond that the error is at most 0.01% of the day's hits.
+    """
+    top = hits.groupBy("logdate").agg(F.expr(f"approx_top_k(url, {int(pages)}, {TRACKED_PAGES})").alias("top"))
+    return top.select("logdate", F.inline("top").alias("url", "hits"))
+
+
+def unusual_days(report: DataFrame, share: float = 0.2) -> DataFrame:
+    """``logdate, figure, value, usual, unusual``: daily figures against the median of the same weekday.
+
+    A value is unusual if it differs from the median by more than ``share`` of
+    it. Only real dates written ``yyyy_MM_dd`` are compared. ``report`` has one
+    row per day.
+    """
+    date = F.when(F.col("logdate").rlike(r"^[0-9]{4}_[0-9]{2}_[0-9]{2}$"), F.try_to_date("logdate", "yyyy_MM_dd"))
+    dated = report.withColumn("weekday", F.weekday(date)).where(F.col("weekday").isNotNull())
+    figures = F.array(*[F.struct(F.lit(f).alias("figure"), F.col(f).alias("value")) for f in ("pv", "reguser", "ip", "jumper")])
+    values = dated.select("logdate", "weekday", F.inline(figures))
+    usual = values.groupBy("weekday", "figure").agg(F.median("value").alias("usual"))
+    off = F.abs(F.col("value") - F.col("usual")) > F.round(F.col("usual") * share, 6)
+    return values.join(usual, ["weekday", "figure"]).select("logdate", "figure", "value", "usual", off.alias("unusual"))

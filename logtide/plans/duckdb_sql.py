@@ -323,3 +323,52 @@ SENT_CHECK_SQL = _REPORT + """
 SELECT logdate, count(*) FILTER (WHERE sent) AS sent_rows,
        CASE WHEN bool_or(reported) THEN count(*) FILTER (WHERE sent AND differs) END AS stale_rows
 FROM compared GROUP BY logdate"""
+
+_VISITS = _ACCESS + """
+, _placed AS (
+  SELECT *, epoch(strptime("time", '%Y%m%d%H%M%S')) AS _at FROM hits WHERE ip IS NOT NULL
+), _paused AS (
+  SELECT *, coalesce(_at - lag(_at) OVER w >= 1800, TRUE) AS _begins FROM _placed
+  WINDOW w AS (PARTITION BY ip ORDER BY _at, file, line_no)
+), in_visits AS (
+  SELECT *, count(*) FILTER (WHERE _begins) OVER (PARTITION BY ip ORDER BY _at, file, line_no ROWS UNBOUNDED PRECEDING) AS visit
+  FROM _paused
+)"""
+
+VISITS_SQL = _VISITS + """
+SELECT ip, min("time") AS start_time, max("time") AS end_time, count(*) AS hits,
+       arg_min(url, (_at, file, line_no)) AS entry_url, arg_max(url, (_at, file, line_no)) AS exit_url
+FROM in_visits GROUP BY ip, visit"""
+
+STEP_REACH_SQL = _VISITS + f"""
+, v AS (
+  SELECT ip, visit, min("time")[:8] AS day,
+         min((_at, file, line_no)) FILTER (WHERE contains(url, 'forum.php?mod=forumdisplay')) AS one
+  FROM in_visits GROUP BY ip, visit
+), w AS (
+  SELECT v.ip, v.visit, day, one, min((_at, file, line_no)) AS two
+  FROM v LEFT JOIN in_visits h ON h.ip = v.ip AND h.visit = v.visit AND (_at, file, line_no) > one
+       AND contains(url, 'forum.php?mod=viewthread')
+  GROUP BY ALL
+), x AS (
+  SELECT w.ip, day, one IS NOT NULL AS a, count(h.ip) FILTER (WHERE h.ip IS NOT NULL) > 0 AS c, bool_or(two._at IS NOT NULL) AS b
+  FROM (SELECT ip, visit, day, one, CASE WHEN two[1] IS NOT NULL THEN {{'_at': two[1], 'f': two[2], 'l': two[3]}} END AS two FROM w) w
+  LEFT JOIN in_visits h ON h.ip = w.ip AND h.visit = w.visit AND (h._at, h.file, h.line_no) > (two._at, two.f, two.l)
+       AND contains(h.url, {_MARKER})
+  GROUP BY w.ip, w.visit, day, one
+), r AS (SELECT ip, day, a::INT + (a AND b)::INT + (a AND b AND c)::INT AS reached FROM x)
+SELECT day, s::INTEGER AS step, count(*) FILTER (WHERE reached >= s) AS visits,
+       count(DISTINCT ip) FILTER (WHERE reached >= s) AS ips
+FROM r, range(4) t(s) GROUP BY day, s"""
+
+UNUSUAL_DAYS_SQL = _REPORT + """
+, dated AS (
+  SELECT *, dayofweek(try_strptime(logdate, '%Y_%m_%d')) AS weekday FROM summary
+  WHERE regexp_full_match(logdate, '[0-9]{4}_[0-9]{2}_[0-9]{2}') AND try_strptime(logdate, '%Y_%m_%d') IS NOT NULL
+), values_of AS (
+  SELECT logdate, weekday, unnest(['pv', 'reguser', 'ip', 'jumper']) AS figure, unnest([pv, reguser, ip, jumper]) AS value FROM dated
+), compared AS (SELECT *, median(value) OVER (PARTITION BY weekday, figure) AS usual FROM values_of)
+SELECT logdate, figure, value, usual, 5 * abs(value - usual) > usual AS unusual FROM compared"""
+
+BUSIEST_PAGES_SQL = _ACCESS + """
+SELECT logdate, url, count(*) AS hits FROM hits GROUP BY logdate, url"""

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions import dates
-from logtide.operators import clean, detail, kpis, lookup, order, parse, traffic
+from logtide.operators import clean, detail, kpis, lookup, networks, order, parse, traffic, visits
 from logtide.plans import jobs
 from logtide.session import work_dir
 from logtide.sources import detail_store, summary_files, tables
 from logtide.sources.reporting import ParquetReportingTable, export_new_days, refresh_days
 from logtide.sources.text_logs import write_cleaned_text
+from logtide.sources.writes import stage
 
 DEFAULT_DAY = "2025_03_14"
 DEFAULT_FIRST = _dt.date(2025, 2, 25)
@@ -316,6 +317,44 @@ def check_sent_reports_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.check_sent(_summary(spark, tables_dir), tables.sent_summary(spark, tables_dir))
 
 
+def _hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.clean_hits(tables.access_lines(spark, tables_dir))
+
+
+def visits_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each address, split at pauses of 30 minutes."""
+    return visits.visits(_hits(spark, tables_dir))
+
+
+def registration_steps_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the visits that get to each step on the way to the registration page."""
+    return visits.step_reach(_hits(spark, tables_dir))
+
+
+def range_unique_ips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct addresses of every span of log days, answered from one stored summary per day."""
+    sketches = traffic.day_sketches(clean.kpi_inputs(tables.access_lines(spark, tables_dir)))
+    return traffic.span_visitors(stage(sketches, work_dir(spark, "day-sketches")))
+
+
+def network_traffic_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits and addresses per known network: those around the addresses that lookups ask for."""
+    asked, lookup_id = tables.ip_lookups(spark, tables_dir), F.col("lookup_id")
+    prefix = networks.around(F.col("ip"), 8 + F.pmod(lookup_id, F.lit(25)), 32 + F.pmod(lookup_id, F.lit(97)))
+    known = asked.select(lookup_id.alias("network_id"), prefix.alias("prefix"))
+    return networks.network_traffic(_hits(spark, tables_dir), known)
+
+
+def busiest_pages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most requested pages of each log day."""
+    return traffic.busiest_pages(_hits(spark, tables_dir))
+
+
+def unusual_days_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily figures that are a fifth or more off the median of the same weekday."""
+    return traffic.unusual_days(_summary(spark, tables_dir))
+
+
 # Streaming source metadata --------------------------------------------------
 
 
