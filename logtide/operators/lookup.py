@@ -89,12 +89,13 @@ def lookup_detail(lookups: DataFrame, detail: DataFrame) -> DataFrame:
 def lookup_days(lookups: DataFrame, detail: DataFrame) -> DataFrame:
     """Detail rows of the day (and address, if not null) that each lookup names.
 
-    ``detail`` is partitioned by ``day``; with the lookups sent to every task,
-    only the partitions of the named days are read.
+    ``detail`` is partitioned by ``day``, and only the partitions of the named
+    days are read. The days, at most one per calendar day, are fetched first.
     """
+    days = [r[0] for r in lookups.where("day is not null").select("day").distinct().collect()]
     wanted = lookups.select("lookup_id", F.col("ip").alias("_ip"), F.col("day").alias("_day"))
     rows = ["row_key", "ip", "time", "url", "day"]
-    same_day = detail.day == F.col("_day")
+    same_day, detail = F.col("day") == F.col("_day"), detail.where(F.col("day").isin(days))
     exact = detail.join(sizing.for_join(wanted.where("_ip is not null")), same_day & (detail.ip == F.col("_ip")))
     any_address = detail.join(sizing.for_join(wanted.where("_ip is null")), same_day)
     return exact.select("lookup_id", *rows).unionByName(any_address.select("lookup_id", *rows))

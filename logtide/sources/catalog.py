@@ -10,6 +10,8 @@ file is ever rewritten or deleted.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logtide.sources.writes import dynamic_insert
@@ -44,16 +46,22 @@ def replace_day_partitions(
 ) -> None:
     """Point the partitions of the days in ``locations`` at their folders; detach ``detach``.
 
-    One ``DROP`` and one ``ADD`` statement cover all days, so the switch is a
-    pair of metadata operations.
+    Only metadata changes. A day that is attached already gets its new folder in
+    one step and new days are added before old ones go, so a stop in between
+    leaves every day readable, some of them as they were.
     """
-    days = sorted(set(locations) | set(detach))
-    if days:
-        specs = ", ".join(f"PARTITION ({column}={_quote(d)})" for d in days)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-    if locations:
-        adds = " ".join(f"PARTITION ({column}={_quote(d)}) LOCATION {_quote(loc)}" for d, loc in sorted(locations.items()))
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {adds}")
+    attached = {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    attached = {unquote(day) for day in attached}
+    added = [
+        f"PARTITION ({column}={_quote(day)}) LOCATION {_quote(path)}" for day, path in sorted(locations.items()) if day not in attached
+    ]
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
+    for day in sorted(attached & set(locations)):
+        spark.sql(f"ALTER TABLE {table} PARTITION ({column}={_quote(day)}) SET LOCATION {_quote(locations[day])}")
+    gone = [f"PARTITION ({column}={_quote(day)})" for day in sorted(attached & set(detach) - set(locations))]
+    if gone:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(gone)}")
 
 
 def save_result_table(df: DataFrame, name: str, path: str, partition: str = "logdate") -> DataFrame:

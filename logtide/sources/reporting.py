@@ -2,9 +2,8 @@
 
 Two backends share one small interface:
 
-* ``JdbcReportingTable``: a table in a relational database, written with
-  Spark's JDBC source (``mode="append"``); replacing days first deletes
-  their rows over one JDBC connection on the driver.
+* ``JdbcReportingTable``: a table in a relational database. Spark's JDBC
+  source writes to a staging table, and one transaction moves the rows over.
 * ``ParquetReportingTable``: the same rows as Parquet partitioned by
   ``logdate``, where replacing days is a dynamic partition overwrite.
 
@@ -14,6 +13,8 @@ exports still run as Spark joins so the report itself is never collected.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +48,11 @@ class ParquetReportingTable:
 class JdbcReportingTable:
     """Reporting rows in a database table reached over JDBC.
 
+    Spark's tasks write in transactions of their own, so new rows first go to a
+    staging table that nobody reads. One transaction then moves them to the
+    reporting table, after deleting the days that they replace. If any step
+    fails, the reporting table stays as it was.
+
     ``properties`` holds at least ``user``/``password`` or whatever the
     driver needs, and may name the ``driver`` class. ``logdate`` is created
     as ``VARCHAR(10)`` so the database can compare it.
@@ -64,34 +70,49 @@ class JdbcReportingTable:
         )
 
     def append(self, rows: DataFrame) -> None:
-        (
-            rows.select(*SUMMARY_COLUMNS)
-            .write.option("createTableColumnTypes", "logdate VARCHAR(10)")
-            .jdbc(self.url, self.table, mode="append", properties=self.properties)
-        )
+        self._move(rows, replace=False)
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the stored rows of the days in ``rows``; other days stay."""
+        self._move(rows, replace=True)
 
-    def _delete_days(self, days: list[str]) -> None:
+    def _write(self, rows: DataFrame, table: str) -> None:
+        writer = rows.select(*SUMMARY_COLUMNS).write.option("createTableColumnTypes", "logdate VARCHAR(10)")
+        writer.jdbc(self.url, table, mode="errorifexists", properties=self.properties)
+
+    def _connect(self):
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
             props.setProperty(k, v)
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
+        if "driver" in self.properties:
+            jvm.java.lang.Class.forName(self.properties["driver"])
+        return jvm.java.sql.DriverManager.getConnection(self.url, props)
+
+    def _run(self, *statements: str) -> None:
+        """Run the statements in one transaction: all of them take effect, or none."""
+        conn = self._connect()
         try:
-            stmt = conn.prepareStatement(f"DELETE FROM {self.table} WHERE logdate = ?")
-            for d in days:
-                stmt.setString(1, d)
-                stmt.addBatch()
-            stmt.executeBatch()
-            if not conn.getAutoCommit():
+            conn.setAutoCommit(False)
+            try:
+                for text in statements:
+                    conn.createStatement().executeUpdate(text)
                 conn.commit()
+            except Exception:
+                conn.rollback()
+                raise
         finally:
             conn.close()
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Delete the stored rows of the days in ``rows``, then append ``rows``."""
-        days = [r[0] for r in rows.select("logdate").distinct().collect()]
-        self._delete_days(days)
-        self.append(rows)
+    def _move(self, rows: DataFrame, replace: bool) -> None:
+        staging, columns = f"{self.table}_new_{uuid.uuid4().hex[:12]}", ", ".join(SUMMARY_COLUMNS)
+        delete = f"DELETE FROM {self.table} WHERE logdate IN (SELECT logdate FROM {staging})"
+        insert = f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}"
+        try:
+            self._write(rows, staging)
+            self._run(*([delete] if replace else []), insert)
+        finally:
+            self._run(f"DROP TABLE IF EXISTS {staging}")
 
 
 def export_new_days(summary: DataFrame, table) -> DataFrame:

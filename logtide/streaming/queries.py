@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logtide.plans.duckdb_sql import ARRIVAL_BUCKETS_SQL, SPOOL_PARSED, SPOOL_REPORT
 from logtide.session import work_dir
 from logtide.sources import tables
-from logtide.streaming import spool
+from logtide.streaming import live, spool
 
 LANDED_LINES_SQL = f"""
 SELECT s.file, s.line_no, s.line, b.bucket, b.ingest_date
@@ -30,6 +30,16 @@ SELECT file, line_no, line, error FROM parsed WHERE error IS NOT NULL"""
 SPOOL_SUMMARY_SQL = f"""{SPOOL_REPORT}
 SELECT logdate, pv, reguser, ip, jumper FROM summary"""
 
+LIVE_TRAFFIC_SQL = f"""{SPOOL_PARSED}
+, timed AS (
+  SELECT strptime(h."time", '%Y%m%d%H%M%S') AS hit_at, h.ip, p.status, s.arrived_at
+  FROM hits h JOIN parsed p ON p.file = h.file AND p.line_no = h.line_no
+              JOIN spool_lines s ON s.file = h.file AND s.line_no = h.line_no
+)
+SELECT time_bucket(INTERVAL 10 MINUTE, hit_at) AS window_start, count(*) AS pv, count(DISTINCT ip) AS ip,
+       count(*) FILTER (WHERE regexp_full_match(status, '5[0-9][0-9]')) AS errors
+FROM timed WHERE arrived_at <= hit_at + INTERVAL 2 HOUR GROUP BY ALL"""
+
 
 def _run(spark: SparkSession, tables_dir: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
     for _ in range(2):
@@ -76,3 +86,10 @@ def stream_detail_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "stream-detail")
     _run(spark, tables_dir, lambda s: spool.stream_detail_loads(spark, s, f"{out}/winners", f"{out}/checkpoint"))
     return spool.read_stream_detail(spark, f"{out}/winners", tables.detail_current(spark, tables_dir))
+
+
+def live_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views, addresses and server errors per ten minutes of all streamed lines that came in time."""
+    out = work_dir(spark, "live-traffic")
+    _run(spark, tables_dir, lambda s: live.stream_traffic(spark, s, f"{out}/counts", f"{out}/late", f"{out}/checkpoint"))
+    return live.read_traffic(spark, f"{out}/counts")

@@ -16,9 +16,10 @@ Arrival time is the file's modification time on the spool folder (the
 collector's clock when the finished file appeared), read in the session
 time zone, so a replayed file keeps its bucket.
 
-Exactly once: each micro-batch writes into partitions named by its stream
-and number, and replaces them if the batch is replayed after a failure, so a
-restart from the checkpoint neither loses nor duplicates a file. Several
+Exactly once: each micro-batch is stored as a part named by its stream and
+number (``parts``), and only once if it is replayed after a failure, so a
+restart from the checkpoint neither loses nor duplicates a file. Parts are
+merged as they become many. Several
 streams can share an output folder; the same source with a new checkpoint is
 refused, because it would land every file again. A file is read however old
 it is; give ``archive_dir`` to move finished files away and keep the listing
@@ -41,9 +42,10 @@ from logtide.functions import dates
 from logtide.operators import clean, detail, kpis
 from logtide.operators.clean import HIT, REJECTED
 from logtide.schemas import DETAIL_COLUMNS, HITS, SPOOL_LINES, SUMMARY
-from logtide.session import list_names, path_exists, remove_own_folder, write_marker
+from logtide.session import list_names, remove_own_folder, write_marker
 from logtide.sources.text_logs import number_lines
-from logtide.sources.writes import overwrite_partitions, stage
+from logtide.sources.writes import stage
+from logtide.streaming.parts import PartWriter, current_parts, read_parts
 
 # The log day in a spool file name: between 'access_' and the final '_HH00.log'.
 LOGDATE_IN_SPOOL_NAME = r"access_(.*)_[0-9]{2}00\.log$"
@@ -91,8 +93,8 @@ def _stream_of(batch: DataFrame) -> str:
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def _batch_label(batch: DataFrame, batch_id: int, out_dir: str, source: str | DataFrame) -> str:
-    """Name of this batch in ``out_dir``; stops if another checkpoint already lands the same folder there."""
+def owner_of(batch: DataFrame, out_dir: str, source: str | DataFrame) -> str:
+    """The stream of this batch; stops if another checkpoint already lands the same folder in ``out_dir``."""
     spark, stream = batch.sparkSession, _stream_of(batch)
     if isinstance(source, str):
         owners = f"{out_dir}/_sources/{hashlib.sha256(source.encode()).hexdigest()[:20]}"
@@ -101,14 +103,14 @@ def _batch_label(batch: DataFrame, batch_id: int, out_dir: str, source: str | Da
             raise ValueError(f"{source} is already read into {out_dir} with another checkpoint")
         if not known:
             write_marker(spark, f"{owners}/{stream}")
-    return f"{stream}-{batch_id}"
+    return stream
 
 
 def logdate_of_spool_file(file) -> F.Column:
     return F.regexp_extract(file, LOGDATE_IN_SPOOL_NAME, 1)
 
 
-def _scratch(root: str, batch_id: int) -> str:
+def scratch_dir(root: str, batch_id: int) -> str:
     """A folder for one attempt at one micro-batch (a replay gets a new one)."""
     return f"{root}/_scratch/batch={batch_id}-{uuid.uuid4().hex[:8]}"
 
@@ -137,7 +139,7 @@ def arrival_buckets(spool: DataFrame) -> DataFrame:
     return files.select("file", "arrived_at", *arrival_columns(F.col("arrived_at")))
 
 
-def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
+def start(df: DataFrame, fn, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
     writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -145,10 +147,15 @@ def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, name: str |
     return writer.start()
 
 
-def _lines_of(spark: SparkSession, source: str | DataFrame, max_files: int, archive_dir: str | None) -> DataFrame:
+def lines_of(spark: SparkSession, source: str | DataFrame, max_files: int, archive_dir: str | None) -> DataFrame:
     return spool_stream(spark, source, max_files, archive_dir) if isinstance(source, str) else source
 
 
+LANDED_SCHEMA = (
+    "file string, line_no bigint, line string, arrived_at timestamp_ntz, bucket timestamp_ntz, ingest_date string"
+)
+
+
 def land_log_stream(
     spark: SparkSession,
     source: str | DataFrame,
@@ -164,25 +171,28 @@ def land_log_stream(
     file lands under the day it arrived.
     """
 
+    writer = PartWriter(landing_dir, LANDED_SCHEMA, ["ingest_date"])
+
     def land(batch: DataFrame, batch_id: int) -> None:
-        label = _batch_label(batch, batch_id, landing_dir, source)
-        scratch = _scratch(landing_dir, batch_id)
+        owner = owner_of(batch, landing_dir, source)
+        scratch = scratch_dir(landing_dir, batch_id)
         rows = _numbered(batch, scratch).select(
-            "file", "line_no", "line", "arrived_at", *arrival_columns(F.col("arrived_at")), F.lit(label).alias("batch_id")
+            "file", "line_no", "line", "arrived_at", *arrival_columns(F.col("arrived_at"))
         )
-        overwrite_partitions(rows, landing_dir, ["ingest_date", "batch_id"])
+        writer.append(rows, owner, batch_id)
         remove_own_folder(batch.sparkSession, scratch)
 
-    stream = _lines_of(spark, source, max_files_per_trigger, archive_dir)
-    return _start(stream, land, checkpoint, available_now, None)
+    stream = lines_of(spark, source, max_files_per_trigger, archive_dir)
+    return start(stream, land, checkpoint, available_now, None)
 
 
 def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landed rows as a batch table."""
-    schema = "file string, line_no bigint, line string, arrived_at timestamp_ntz, bucket timestamp_ntz, ingest_date string, batch_id string"
-    if not path_exists(spark, landing_dir):
-        return spark.createDataFrame([], schema).drop("batch_id")
-    return spark.read.schema(schema).parquet(landing_dir).drop("batch_id")
+    return read_parts(spark, landing_dir, LANDED_SCHEMA)
+
+
+HITS_SCHEMA = "ip string, time string, url string, file string, line_no bigint, logdate string"
+REJECTS_SCHEMA = "file string, line_no bigint, line string, error string"
 
 
 def stream_clean_hits(
@@ -198,54 +208,41 @@ def stream_clean_hits(
     """Clean new spool files into hits (partitioned by log day) and rejected lines.
 
     Each micro-batch is parsed once; hits go to ``hits_dir`` and rejects to
-    ``rejects_dir``, both replaced per ``batch_id`` on a replay.
+    ``rejects_dir``.
     """
+    hits_writer = PartWriter(hits_dir, HITS_SCHEMA, ["logdate"])
+    rejects_writer = PartWriter(rejects_dir, REJECTS_SCHEMA)
 
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
-        s, label = batch.sparkSession, _batch_label(batch, batch_id, hits_dir, source)
-        scratch = _scratch(hits_dir, batch_id)
+        s, owner = batch.sparkSession, owner_of(batch, hits_dir, source)
+        scratch = scratch_dir(hits_dir, batch_id)
         numbered = _numbered(batch, scratch).withColumn("logdate", logdate_of_spool_file(F.col("file")))
         labelled = clean.classify(numbered.select("logdate", "file", "line_no", "line"))
-        staged = stage(
-            labelled.where(F.col("outcome") != clean.STATIC).withColumn("batch_id", F.lit(label)),
-            f"{scratch}/classified",
-        )
-        hits = staged.where(F.col("outcome") == HIT).select("logdate", "file", "line_no", "ip", "time", "url", "batch_id")
-        rejects = staged.where(F.col("outcome") == REJECTED).select("file", "line_no", "line", "error", "logdate", "batch_id")
-        overwrite_partitions(hits, hits_dir, ["logdate", "batch_id"])
-        overwrite_partitions(rejects, rejects_dir, ["batch_id"])
+        staged = stage(labelled.where(F.col("outcome") != clean.STATIC), f"{scratch}/classified")
+        hits = staged.where(F.col("outcome") == HIT).select("logdate", "file", "line_no", "ip", "time", "url")
+        rejects = staged.where(F.col("outcome") == REJECTED).select("file", "line_no", "line", "error")
+        hits_writer.append(hits, owner, batch_id)
+        rejects_writer.append(rejects, owner, batch_id)
         remove_own_folder(s, scratch)
 
-    stream = _lines_of(spark, source, max_files_per_trigger, archive_dir)
-    return _start(stream, clean_batch, checkpoint, available_now, None)
+    stream = lines_of(spark, source, max_files_per_trigger, archive_dir)
+    return start(stream, clean_batch, checkpoint, available_now, None)
 
 
 def read_stream_hits(spark: SparkSession, hits_dir: str) -> DataFrame:
-    schema = "ip string, time string, url string, file string, line_no bigint, logdate string, batch_id string"
-    if not path_exists(spark, hits_dir):
-        return spark.createDataFrame([], HITS)
-    return spark.read.schema(schema).parquet(hits_dir).select(*[f.name for f in HITS.fields])
+    return read_parts(spark, hits_dir, HITS_SCHEMA).select(*[f.name for f in HITS.fields])
 
 
 def read_stream_rejects(spark: SparkSession, rejects_dir: str) -> DataFrame:
-    schema = "file string, line_no bigint, line string, error string, logdate string, batch_id string"
-    if not path_exists(spark, rejects_dir):
-        return spark.createDataFrame([], "file string, line_no bigint, line string, error string")
-    return spark.read.schema(schema).parquet(rejects_dir).select("file", "line_no", "line", "error")
-
+    return read_parts(spark, rejects_dir, REJECTS_SCHEMA)
 
-COUNTS_SCHEMA = "key_ip string, n bigint, r bigint, logdate string, batch_id string"
 
+COUNTS_SCHEMA = "key_ip string, n bigint, r bigint, logdate string"
 
-def _write_batch_counts(batch: DataFrame, counts_dir: str, label: str) -> None:
-    """Store one micro-batch's per-(logdate, key_ip) counts under its ``batch_id``.
 
-    The counts are partial sums of this batch only; a replayed batch reads
-    the same files and replaces its own partitions, so nothing is counted
-    twice. Stored partitions are never read back or rewritten here.
-    """
-    counts = kpis.ip_day_counts(batch).withColumn("batch_id", F.lit(label))
-    overwrite_partitions(counts.select("key_ip", "n", "r", "logdate", "batch_id"), f"{counts_dir}/data", ["logdate", "batch_id"])
+def _added_up(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast("long").alias(c) for c in ("n", "r")]
+    return counts.groupBy("logdate", "key_ip").agg(*sums).select("key_ip", "n", "r", "logdate")
 
 
 def stream_daily_report(
@@ -261,34 +258,31 @@ def stream_daily_report(
 
     Each micro-batch is parsed once and pre-aggregated by ``(logdate,
     key_ip)`` (partial aggregation before the shuffle), and its counts are
-    stored in ``counts_dir`` partitioned by log day and batch id;
+    stored in ``counts_dir`` partitioned by log day;
     ``read_stream_report`` adds the batches up into the daily KPIs. The
     stream holds no aggregation state, so nothing grows with the length of
     the history, and a file that arrives days late still updates its own
     day. Lines that are not hits keep their day in the counts with zero
     hits, so a day with no hits still has a row.
     """
-    stream = _lines_of(spark, source, max_files_per_trigger, archive_dir)
+    stream = lines_of(spark, source, max_files_per_trigger, archive_dir)
+
+    writer = PartWriter(counts_dir, COUNTS_SCHEMA, ["logdate"], _added_up)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_counts(batch, counts_dir, _batch_label(batch, batch_id, counts_dir, source))
+        counts = kpis.ip_day_counts(batch).select("key_ip", "n", "r", "logdate")
+        writer.append(counts, owner_of(batch, counts_dir, source), batch_id)
 
     inputs = clean.kpi_inputs(stream.select(logdate_of_spool_file(F.col("file")).alias("logdate"), "line"))
-    return _start(inputs, write, checkpoint, available_now, None)
+    return start(inputs, write, checkpoint, available_now, None)
 
 
 def read_stream_report(spark: SparkSession, counts_dir: str) -> DataFrame:
     """The daily KPIs from the streamed counts: ``logdate, pv, reguser, ip, jumper``."""
-    if not path_exists(spark, f"{counts_dir}/data"):
-        return spark.createDataFrame([], SUMMARY)
-    partials = spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_dir}/data")
-    counts = partials.groupBy("logdate", "key_ip").agg(
-        F.sum("n").cast("long").alias("n"), F.sum("r").cast("long").alias("r")
-    )
-    return kpis.summarize(counts).select(*[f.name for f in SUMMARY.fields])
+    return kpis.summarize(_added_up(read_parts(spark, counts_dir, COUNTS_SCHEMA))).select(*[f.name for f in SUMMARY.fields])
 
 
-WINNERS_SCHEMA = "row_key string, ip string, time string, url string, file string, line_no bigint, day string, batch_id string"
+WINNERS_SCHEMA = "row_key string, ip string, time string, url string, file string, line_no bigint, day string"
 
 
 def stream_detail_loads(
@@ -303,27 +297,28 @@ def stream_detail_loads(
     """Keep the detail table current: store the last hit per key of each micro-batch, by day.
 
     The place in file order is stored with each record, so a file that
-    arrives late never replaces a hit of a later file. Nothing stored is
-    rewritten, so lookups (``read_stream_detail``) can run at any time.
+    arrives late never replaces a hit of a later file. Lookups
+    (``read_stream_detail``) can run at any time.
     """
+    writer = PartWriter(winners_dir, WINNERS_SCHEMA, ["day"], detail.last_hit_per_key)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        label = _batch_label(batch, batch_id, winners_dir, source)
-        scratch = _scratch(winners_dir, batch_id)
+        owner = owner_of(batch, winners_dir, source)
+        scratch = scratch_dir(winners_dir, batch_id)
         lines = _numbered(batch, scratch).withColumn("logdate", logdate_of_spool_file(F.col("file")))
         hits = clean.clean_hits(lines.select("logdate", "file", "line_no", "line"))
         values = hits.select("file", "line_no", clean.text_value(*map(F.col, ("ip", "time", "url"))).alias("value"))
         winners = detail.last_hit_per_key(detail.detail_row_keys(detail.complete_records(values)))
-        overwrite_partitions(winners.withColumn("batch_id", F.lit(label)), f"{winners_dir}/data", ["day", "batch_id"])
+        writer.append(winners, owner, batch_id)
         remove_own_folder(batch.sparkSession, scratch)
 
-    stream = _lines_of(spark, source, max_files_per_trigger, archive_dir)
-    return _start(stream, load, checkpoint, available_now, None)
+    stream = lines_of(spark, source, max_files_per_trigger, archive_dir)
+    return start(stream, load, checkpoint, available_now, None)
 
 
 def read_stream_detail(spark: SparkSession, winners_dir: str, before: DataFrame) -> DataFrame:
     """The detail table: ``before`` (as it was before the first file) with all streamed records put in."""
-    if not path_exists(spark, f"{winners_dir}/data"):
+    if not current_parts(spark, winners_dir):
         return before.select(*DETAIL_COLUMNS)
-    stored = spark.read.schema(WINNERS_SCHEMA).parquet(f"{winners_dir}/data")
+    stored = read_parts(spark, winners_dir, WINNERS_SCHEMA)
     return detail.merge_detail(before, detail.last_hit_per_key(stored, keep_order=False))
