@@ -9,7 +9,8 @@ norm, so a larger inner product means a smaller angle. A cover tree over them
 keeps, level by level, centres and the angle within which they cover their
 points; that bounds the inner products of a whole node from both sides. The
 descent takes the node with the highest bound first, skips nodes outside all
-windows, and scores the rows of the leaves exactly.
+windows, and scores the rows of the leaves exactly. Anchors descend side by
+side, so that those in the same leaf are scored together.
 
 Trees hold a bounded block of candidates and meet bounded blocks of anchors,
 so memory does not depend on the table. Only the best rows of a block leave it.
@@ -25,7 +26,6 @@ is a candidate. An empty table gives no rows.
 from __future__ import annotations
 
 import functools
-import heapq
 import math
 
 import numpy as np
@@ -38,14 +38,21 @@ TREE_ROWS = 8192
 ANCHOR_ROWS = 2048
 LEAF_ROWS = 256
 MAX_CHILDREN = 16
+# Queries times nodes looked at together.
+OPEN_BOUNDS = 1 << 21
 FOUND = "anchor bigint, place int, id bigint, score bigint"
 
 
 class CoverTree:
-    """Candidates under nodes that know how far they reach; every label has a root of its own."""
+    """Candidates under nodes that know how far they reach.
+
+    A label with more than a leaf of rows has a root of its own; the others share the root ``None``.
+    """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+        order = np.argsort(ids, kind="stable")  # so that places order rows as ids do
+        self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
+        vectors = self.vectors
         squares = (vectors**2).sum(axis=1)
         self.norm = math.sqrt(squares.max(initial=0))
         level = np.sqrt(np.maximum(self.norm**2 - squares, 0))
@@ -53,10 +60,14 @@ class CoverTree:
         self.parts: list[list[int] | np.ndarray] = []  # child nodes, or the rows of a leaf
         centres: list[int] = []
         radii: list[float] = []
-        self.roots: dict[int, int] = {}
-        for label in np.unique(labels):
-            self.roots[int(label)] = len(self.parts)
-            rows = np.flatnonzero(labels == label)
+        self.roots: dict[int | None, int] = {}
+        names, sizes = np.unique(labels, return_counts=True)
+        groups = {int(n): np.flatnonzero(self.labels == n) for n in names[sizes > LEAF_ROWS]}
+        groups[None] = np.flatnonzero(np.isin(self.labels, names[sizes <= LEAF_ROWS]))
+        for label, rows in groups.items():
+            if not len(rows):
+                continue
+            self.roots[label] = len(self.parts)
             open_nodes = [(self._add(), rows[0], rows)]
             while open_nodes:
                 node, centre, rows = open_nodes.pop()
@@ -80,7 +91,8 @@ class CoverTree:
     def _split(self, rows: np.ndarray, centre: int, near: np.ndarray, radius: float) -> list[tuple[int, np.ndarray]]:
         """Centres for the next level, each the farthest from those before it, with the rows nearest to them."""
         centres, owner = [centre], np.zeros(len(rows), dtype=np.int64)
-        while len(centres) < MAX_CHILDREN and np.arccos(np.clip(near.min(), -1, 1)) > radius / 2:
+        most = min(MAX_CHILDREN, 1 + len(rows) // LEAF_ROWS)
+        while len(centres) < most and np.arccos(np.clip(near.min(), -1, 1)) > radius / 2:
             centres.append(rows[np.argmin(near)])
             closeness = self._points[rows] @ self._points[centres[-1]]
             owner[closeness > near] = len(centres) - 1
@@ -88,42 +100,54 @@ class CoverTree:
         parts = [(c, rows[owner == i]) for i, c in enumerate(centres)]
         return [(c, part) for c, part in parts if len(part)]
 
-    def bounds(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the highest inner product that any row below each node can have."""
-        length = math.sqrt(query @ query)
-        angle = np.arccos(np.clip(self.centres[:, :-1] @ query / (length or 1), -1, 1))
-        most, slack = self.norm * length, 1e-6 * (1 + self.norm * length)
+    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the highest inner product of each query (rows) with anything below each node (columns)."""
+        length = np.sqrt((queries**2).sum(axis=1))[:, None]
+        angle = np.arccos(np.clip(queries @ self.centres[:, :-1].T / np.maximum(length, 1e-9), -1, 1))
+        most = self.norm * length
+        slack = 1e-6 * (1 + most)
         low = most * np.cos(np.minimum(angle + self.radii, np.pi)) - slack
         return low, most * np.cos(np.maximum(angle - self.radii, 0)) + slack
 
     def best(
-        self, query: np.ndarray, own: int, roots: list[int], low: np.ndarray, high: np.ndarray, k: int
-    ) -> list[list[tuple[float, int]]]:
-        """For each window of scores ``low`` to ``high``, the k best ``(-score, id)`` below ``roots``."""
-        found: list[list[tuple[float, int]]] = [[] for _ in low]
-        least, most = self.bounds(query)
-        need = np.where(low <= high, low, np.inf)
-        heap = [(-most[n], n) for n in roots]
-        heapq.heapify(heap)
-        while heap and -heap[0][0] >= need.min(initial=np.inf):
-            bound, node = heapq.heappop(heap)
-            wanted = np.flatnonzero((-bound >= need) & (least[node] <= high))
-            if not len(wanted):
-                continue
-            part = self.parts[node]
-            if isinstance(part, list):
-                for child in part:
-                    heapq.heappush(heap, (-most[child], child))
-                continue
-            scores, ids = self.vectors[part] @ query, self.ids[part]
-            for w in wanted:
-                inside = np.flatnonzero((scores >= need[w]) & (scores <= high[w]) & (ids != own))
-                if len(inside):
-                    new = zip((-scores[inside]).tolist(), ids[inside].tolist(), strict=True)
-                    found[w] = heapq.nsmallest(k, [*found[w], *new])
-                    if len(found[w]) == k:  # an equal score may still win by its id
-                        need[w] = -found[w][-1][0]
-        return found
+        self, queries: np.ndarray, own: np.ndarray, labels: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, same_label: bool
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, id, score) of the k best rows for each query whose score lies from ``low`` to ``high``.
+
+        ``same_label`` tells whether the rows must have the query's label or another one.
+        """
+        n = len(self.ids)
+        # Score and place in one number: the larger one is better, and equal scores go by id.
+        found = np.full((len(queries), k), np.iinfo(np.int64).min)
+        need = low.copy()
+        least, most = self.bounds(queries)
+        waiting = np.zeros(most.shape, dtype=bool)
+        for label, root in self.roots.items():
+            waiting[:, root] = True if label is None else (labels == label) == same_label
+        while True:
+            useful = waiting & (most >= need[:, None]) & (least <= high[:, None])
+            node = np.where(useful, most, -np.inf).argmax(axis=1)
+            active = np.flatnonzero(useful[np.arange(len(queries)), node])
+            if not len(active):
+                break
+            waiting[active, node[active]] = False
+            for at in np.unique(node[active]):
+                group, part = active[node[active] == at], self.parts[at]
+                if isinstance(part, list):
+                    waiting[np.ix_(group, part)] = True
+                    continue
+                scores = queries[group] @ self.vectors[part].T
+                fits = (scores >= need[group, None]) & (scores <= high[group, None]) & (self.ids[part] != own[group, None])
+                fits &= (self.labels[part] == labels[group, None]) == same_label
+                some = fits.any(axis=1)
+                group, keys = group[some], scores[some].astype(np.int64) * n + (n - 1 - part)
+                keys = np.concatenate([found[group], np.where(fits[some], keys, np.iinfo(np.int64).min)], axis=1)
+                found[group] = np.partition(keys, keys.shape[1] - k, axis=1)[:, -k:]
+                full = found[group].min(axis=1)
+                need[group] = np.where(full > np.iinfo(np.int64).min, np.maximum(need[group], full // n), need[group])
+        query, column = np.nonzero(found > np.iinfo(np.int64).min)
+        score, place = np.divmod(found[query, column], n)
+        return query, self.ids[n - 1 - place], score
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -135,17 +159,22 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
 
 def _search(anchors: pd.DataFrame, candidates: pd.DataFrame, k: int, same_label: bool) -> pd.DataFrame:
     """The k best candidates of this block for every window of each anchor."""
-    out: list[tuple[int, int, int, int]] = []
+    out: list[pd.DataFrame] = [pd.DataFrame({"anchor": [], "place": [], "id": [], "score": []}, dtype=np.int64)]
     if len(anchors) and len(candidates):
         width = int(max(anchors["v"].map(len).max(), candidates["v"].map(len).max()))
         tree = CoverTree(candidates["id"].to_numpy(), candidates["label"].to_numpy(), _matrix(candidates["v"], width))
-        queries = _matrix(anchors["v"], width)
-        columns = (anchors[c] for c in ("anchor", "id", "label", "low", "high"))
-        for query, anchor, own, label, low, high in zip(queries, *columns, strict=True):
-            roots = [n for at, n in tree.roots.items() if (at == label) == same_label]
-            best = tree.best(query, own, roots, np.asarray(low, dtype=float), np.asarray(high, dtype=float), k)
-            out += [(anchor, w, i, int(-s)) for w, found in enumerate(best) for s, i in found]
-    return pd.DataFrame(out, columns=["anchor", "place", "id", "score"]).astype(np.int64).astype({"place": np.int32})
+        queries, windows = _matrix(anchors["v"], width), anchors["low"].map(len).to_numpy()
+        row = np.repeat(np.arange(len(anchors)), windows)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+        low, high = (np.concatenate(anchors[c].to_list()) for c in ("low", "high"))
+        own, labels, names = (anchors[c].to_numpy() for c in ("id", "label", "anchor"))
+        step = max(1, OPEN_BOUNDS // len(tree.parts))
+        for at in range(0, len(row), step):
+            some = slice(at, at + step)
+            rows = row[some]
+            query, ids, scores = tree.best(queries[rows], own[rows], labels[rows], low[some], high[some], k, same_label)
+            out.append(pd.DataFrame({"anchor": names[rows[query]], "place": place[some][query], "id": ids, "score": scores}))
+    return pd.concat(out).astype({"place": np.int32})
 
 
 def _blocks(rows: DataFrame, size: int) -> int:
