@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.llm import pieces
-from logtide.llm.text_batches import lists, slices, texts
+from logtide.llm.text_batches import lists, slices
 
 BLOCK_SCHEMA = (
     "shard int, first bigint, width int, doc_ids array<bigint>, offsets array<bigint>, packed binary"
@@ -70,8 +70,8 @@ def unpack(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
 def _pack_batches(batches, tokenizer: str, end_id: int, width: int) -> Iterator[pa.RecordBatch]:
     shard, first = TaskContext.get().partitionId(), 0
     memory = pieces.byte_level_ids(tokenizer)
-    for batch in slices(batches, "text", 2 << 20):
-        ids, lengths = memory.encode([pieces.byte_level_pieces(t) for t in texts(batch.column("text"))])
+    for batch in slices(batches, "text", 4 << 20):
+        ids, lengths = memory.encode_texts(batch.column("text"))
         ids = np.insert(ids, np.cumsum(lengths), end_id)
         offsets = np.concatenate([[0], np.cumsum(lengths + 1)])
         yield pa.RecordBatch.from_arrays(
