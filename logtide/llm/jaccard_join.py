@@ -12,16 +12,16 @@ How pairs are found without comparing everything:
    is by frequency, rarest first, so passages that many documents share come
    last. Frequencies are counts over all documents in ``BUCKETS`` hashed
    buckets, a table of fixed size.
-3. A tile holds the sets that share such a shingle and lie in the same or
-   neighbouring size bands; sizes further apart cannot be similar.
-4. Within a tile, hashed bitmaps bound the overlap from above: a shingle whose
-   bit the other set lacks is not shared. Only pairs that the bound lets pass
-   have their sorted shingle arrays intersected.
-
-This is done twice. First, each set meets one leader per tile, in the tiles of
-its ``PROBES`` rarest shingles; this joins large groups of near copies by few
-pairs. Then all tiles are searched for links between different groups, which
-finds whatever is left.
+3. A tile holds the sets that share such a shingle and lie in one size band, or
+   just above it; sizes further apart cannot be similar.
+4. Hashed bitmaps bound the overlap from above: a shingle whose bit the other
+   set lacks is not shared. Sets of a tile that the bound allows to be similar
+   are put in one cluster, each by a single link, so a large group of near
+   copies makes few rows.
+5. Every set of a cluster is sent to it once, and sorted shingle arrays are
+   intersected there, again only where a finer bitmap allows it. Clusters
+   beyond ``CELL_SETS`` are cut into blocks, and each pair of blocks is
+   compared on its own.
 
 Defined cases: words are runs of characters other than space and U+0009 to
 U+000D; only A-Z are lower-cased. A document with fewer words than a shingle
@@ -35,23 +35,28 @@ empty table gives no rows.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm.components import components
+from logtide.llm.simhash import HELD_LINKS, stars
 from logtide.llm.text_batches import lists, raw_texts, slices
 from logtide.operators import sizing
-from logtide.session import work_dir
+from logtide.session import remove_own_folder, work_dir
 from logtide.sources.writes import stage
 
 BUCKETS = 1 << 16
-BITMAP_BITS = 1024
-PROBES = 3
+# Sets compared at once, and sets of a tile from which one is compared after the other.
+CELL_SETS = 2048
+CROWDED = 32
+MAX_WORDS = 64
+NO_ID = -(2**63)
 PAIRS = "a bigint, b bigint"
 
 
@@ -127,52 +132,67 @@ def frequencies(sets: DataFrame) -> np.ndarray:
     return out
 
 
-def size_bands(percent: int, largest: int) -> np.ndarray:
-    """First sizes of bands such that sets of similar size lie in the same band or the next."""
-    edges = [1]
-    while edges[-1] <= largest:
-        edges.append(edges[-1] * 100 // percent + 1)
-    return np.array(edges)
+def _bitmap_words(band: np.ndarray) -> np.ndarray:
+    """64-bit words of the bitmaps in a size band: one or two bits for each shingle, within limits."""
+    return np.clip(2 ** (band.astype(np.int64) - 5.0), 1, MAX_WORDS).astype(np.int64)
+
+
+def _bitmaps(hashes: np.ndarray, owner: np.ndarray, words: np.ndarray) -> pa.Array:
+    """A hashed bitmap of each set, of the given number of 64-bit words (a power of two)."""
+    first = np.cumsum(words) - words
+    bit = hashes & (words[owner] * 64 - 1).astype(np.uint64)
+    out = np.zeros(int(words.sum()), dtype=np.uint64)
+    np.bitwise_or.at(out, first[owner] + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return _octets(out, words)
 
 
 def _signature_batches(batches, common: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    """Size band, rarest shingles and bitmap of each set."""
+    """The rarest shingles of each set, and a bitmap for each size band in which it can have a partner."""
     for batch in slices(batches, "shingles"):
         sizes, hashes = batch.column("n").to_numpy(), _flat(batch.column("shingles"))
         owner = np.repeat(np.arange(len(sizes)), sizes)
         order = np.lexsort((hashes, common[_bucket(hashes)], owner))
         place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         first = sizes - -(-sizes * percent // 100) + 1
-        rare = order[place < first[owner]]
-        bits = np.zeros((len(sizes), BITMAP_BITS), dtype=bool)
-        bits[owner, (hashes % np.uint64(BITMAP_BITS)).astype(np.int64)] = True
-        octets = np.packbits(bits, axis=1).view(np.uint64).ravel()
-        band = np.searchsorted(size_bands(percent, int(sizes.max())), sizes, side="right") - 1
+        band = np.frexp(sizes)[1] - 1  # sizes from 2 ** band on
+        words = _bitmap_words(band)
+        below = np.where((band > 0) & (sizes * percent < 100 << band), _bitmap_words(band - 1), 0)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("kind"),
                 batch.column("n"),
                 pa.array(band, pa.int32()),
-                lists(hashes[rare].view(np.int64), first, pa.int64()),
-                _octets(octets, np.full(len(sizes), BITMAP_BITS // 64)),
+                lists(hashes[order[place < first[owner]]].view(np.int64), first, pa.int64()),
+                _bitmaps(hashes, owner, words),
+                _bitmaps(hashes[below[owner] > 0], owner[below[owner] > 0], below),
             ],
-            names=["kind", "n", "band", "rare", "bitmap"],
+            names=["kind", "n", "band", "rare", "bitmap", "smaller"],
         )
 
 
 def _whole_tiles(batches) -> Iterator[dict[str, np.ndarray]]:
-    """The rows of complete tiles; equal tiles are neighbours, and the last may go on in the next batch."""
+    """The rows of complete tiles whose bitmaps have one width.
+
+    Rows come by width and tile, so only the last tile of a batch may go on in the next one.
+    """
     held: dict[str, np.ndarray] = {}
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        new = {c: batch.column(c).to_numpy() for c in ("tile", "n", "kind", "label")}
-        new["bitmap"] = _flat(batch.column("bitmap")).reshape(batch.num_rows, -1)
-        held = {c: np.concatenate([held[c], v]) for c, v in new.items()} if held else new
-        end = int(np.searchsorted(held["tile"], held["tile"][-1]))
-        if end:
-            yield {c: v[:end] for c, v in held.items()}
-            held = {c: v[end:] for c, v in held.items()}
+        widths = batch.column("width").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(widths)) + 1).tolist(), len(widths)]
+        for lo, hi in zip(edges, edges[1:], strict=False):
+            if lo == hi:
+                continue
+            part = batch.slice(lo, hi - lo)
+            new = {c: part.column(c).to_numpy() for c in ("tile", "n", "kind")}
+            new["bitmap"] = _flat(part.column("bitmap")).reshape(hi - lo, -1)
+            if held and held["bitmap"].shape[1] != new["bitmap"].shape[1]:
+                yield held
+                held = {}
+            held = {c: np.concatenate([held[c], v]) for c, v in new.items()} if held else new
+            end = int(np.searchsorted(held["tile"], held["tile"][-1]))
+            if end:
+                yield {c: v[:end] for c, v in held.items()}
+                held = {c: v[end:] for c, v in held.items()}
     if held:
         yield held
 
@@ -185,111 +205,143 @@ def _may_link(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, percent
     return (100 + percent) * overlap >= percent * (size_a + size_b)
 
 
-def _pair(kinds: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    x, y = kinds[a], kinds[b]
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
-
-
-def _leader_pairs(batches, percent: int) -> Iterator[pa.RecordBatch]:
-    """Each set with the first one in its tile that it may link to."""
-    for rows in _whole_tiles(batches):
-        left = np.arange(len(rows["tile"]))
-        while len(left):
-            tile = rows["tile"][left]
-            first = left[np.searchsorted(tile, tile)]
-            close = _may_link(rows, first, left, percent)
-            linked = close & (first != left)
-            if linked.any():
-                yield _pair(rows["kind"], first[linked], left[linked])
-            left = left[~close]
-
-
-def _open_pairs(batches, percent: int) -> Iterator[pa.RecordBatch]:
-    """All pairs of a tile that may link and are not in the same group yet."""
-    for rows in _whole_tiles(batches):
-        tile, label = rows["tile"], rows["label"]
-        at, step = np.arange(len(tile)), 1
-        while len(at):
-            at = at[at + step < len(tile)]
-            at = at[tile[at] == tile[at + step]]
-            other = at[label[at] != label[at + step]]
-            linked = other[_may_link(rows, other, other + step, percent)]
-            if len(linked):
-                yield _pair(rows["kind"], linked, linked + step)
-            step += 1
-
-
-def _tiles(signatures: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The sets under each shingle in ``shingles`` (``kind, shingle``), by size band."""
-    filed = shingles.join(signatures.select("kind", "n", "band", "bitmap", "label"), "kind")
-    banded = filed.withColumn("band", F.explode(F.array("band", F.col("band") - 1)))
-    tiles = banded.select(F.xxhash64("shingle", "band").alias("tile"), "n", "kind", "label", "bitmap")
-    return tiles.repartition("tile").sortWithinPartitions("tile", "n", "kind")
-
-
-def _intersect(batches, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
-            both = np.concatenate([np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)])
-            both.sort(kind="stable")  # merges the two sorted arrays
-            overlap = int((both[1:] == both[:-1]).sum())
-            keep.append((100 + percent) * overlap >= percent * len(both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _linked(rows: dict[str, np.ndarray], percent: int, similar) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that join the same sets as all pairs would; those found leave the rest to be searched."""
+    rest = np.arange(len(rows["n"]))
+    while len(rest):
+        reached, rest = [rest[0]], rest[1:]
+        while reached and len(rest):
+            at = np.array([reached.pop()])
+            close = _may_link(rows, at, rest, percent)
+            if similar:
+                close[close] = [similar(at[0], other) for other in rest[close]]
+            found, rest = rest[close], rest[~close]
+            if len(found):
+                yield np.repeat(at, len(found)), found
+                reached.extend(found)
+
+
+def _tile_links(rows: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links between sets of one tile that may be similar."""
+    tile = rows["tile"]
+    starts = np.concatenate([[0], np.flatnonzero(np.diff(tile)) + 1])
+    sizes = np.diff(np.append(starts, len(tile)))
+    at = np.flatnonzero(np.repeat(sizes <= CROWDED, sizes))
+    for step in range(1, CROWDED):
+        at = at[at + step < len(tile)]
+        at = at[tile[at] == tile[at + step]]
+        if not len(at):
+            break
+        close = at[_may_link(rows, at, at + step, percent)]
+        yield close, close + step
+    for k in np.flatnonzero(sizes > CROWDED):
+        crowd = {c: v[starts[k] : starts[k] + sizes[k]] for c, v in rows.items()}
+        for a, b in _linked(crowd, percent, None):
+            yield a + starts[k], b + starts[k]
+
+
+def _star_batches(links: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Links that leave a task as stars, so each set has one at most."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    count = 0
+    for a, b in links:
+        held.append((a, b))
+        count += len(a)
+        if count > HELD_LINKS:
+            held, count = [stars(*map(np.concatenate, zip(*held, strict=True)))], 0
+    if held:
+        a, b = stars(*map(np.concatenate, zip(*held, strict=True)))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+def _candidate_batches(batches, percent: int) -> Iterator[pa.RecordBatch]:
+    tiles = _whole_tiles(batches)
+    return _star_batches((t["kind"][a], t["kind"][b]) for t in tiles for a, b in _tile_links(t, percent))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
-    """The pairs whose sets overlap enough, by intersecting their sorted arrays."""
-    pairs = stage(pairs.distinct(), f"{path}-pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("kind")).distinct()
-    # Copies have equal sets, of which each task sends one.
-    found = sets.join(sizing.for_join(asked), "kind", "left_semi").groupBy("kind").agg(F.first("shingles").alias("shingles"))
-    found = stage(found, f"{path}-sets")
-    x, y = (found.select(F.col("kind").alias(side), F.col("shingles").alias(name)) for side, name in (("a", "x"), ("b", "y")))
-    joined = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
-    return stage(joined.mapInArrow(functools.partial(_intersect, percent=percent), PAIRS), f"{path}-links")
+def _tiles(signatures: DataFrame) -> DataFrame:
+    """The sets under each of their rarest shingles that others have too, by size band."""
+    rare = signatures.select("kind", F.explode("rare").alias("shingle"))
+    shared = rare.groupBy("shingle").count().where("count > 1").select("shingle")
+    filed = rare.join(sizing.for_join(shared), "shingle", "left_semi")
+    filed = filed.join(signatures.select("kind", "n", "band", "bitmap", "smaller"), "kind")
+    own, below = F.struct("band", "bitmap"), F.struct((F.col("band") - 1).alias("band"), F.col("smaller").alias("bitmap"))
+    banded = filed.select("shingle", "n", "kind", F.inline(F.array(own, below))).where(F.octet_length("bitmap") > 0)
+    tile = F.xxhash64("shingle", "band").alias("tile")
+    tiles = banded.select(tile, "n", "kind", "bitmap", F.octet_length("bitmap").alias("width"))
+    return tiles.repartition("tile").sortWithinPartitions("width", "tile", "n", "kind")
 
 
-def _grouped(signatures: DataFrame, links: DataFrame) -> DataFrame:
-    """``signatures`` with the ``label`` that the sets of a group share."""
-    labels = components(links).select(F.col("node").alias("kind"), F.col("label").alias("_label"))
-    joined = signatures.drop("label").join(labels, "kind", "left")
-    return joined.withColumn("label", F.coalesce("_label", "kind")).drop("_label")
+def _cell_batches(batches, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between the sets of each cell, found exactly; equal cells are neighbours."""
 
+    def overlap_enough(x: np.ndarray, y: np.ndarray) -> bool:
+        both = np.concatenate([x, y])
+        both.sort(kind="stable")  # merges the two sorted arrays
+        return (100 + percent) * int((both[1:] == both[:-1]).sum()) >= percent * len(both)
 
-def _rare(signatures: DataFrame, shingles: Column) -> DataFrame:
-    return signatures.select("kind", "label", F.explode(shingles).alias("shingle"))
+    def links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        rows = ((c, k, s) for b in batches for c, k, s in zip(*(b.column(i).to_pylist() for i in range(3)), strict=True))
+        for _, cell in itertools.groupby(rows, key=lambda row: row[0]):
+            kinds, sets = zip(*((kind, np.frombuffer(found, dtype=np.uint64)) for _, kind, found in cell), strict=True)
+            kinds, sizes = np.array(kinds), np.array([len(x) for x in sets])
+            words = np.full(len(sets), 1 << int(sizes.max() // 8).bit_length())  # eight bits or more for each shingle
+            bitmaps = _flat(_bitmaps(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), words))
+            found = {"n": sizes, "bitmap": bitmaps.reshape(len(sets), -1)}
+            for a, b in _linked(found, percent, lambda i, j, sets=sets: overlap_enough(sets[i], sets[j])):
+                yield kinds[a], kinds[b]
+
+    return _star_batches(links())
+
+
+def _named_sets(docs: DataFrame, size: int) -> DataFrame:
+    return shingle_sets(docs, size).withColumn("kind", F.xxhash64("n", "shingles"))
+
+
+def _links(candidates: DataFrame, docs: DataFrame, members: DataFrame, percent: int, size: int, path: str) -> DataFrame:
+    """Exact links within the clusters that ``candidates`` join.
+
+    The sets are made again, from one document for each.
+    """
+    clusters = components(candidates).select(F.col("node").alias("kind"), F.col("label").alias("cluster"))
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("kind") / CELL_SETS).cast("int").alias("blocks"))
+    owners = members.join(sizing.for_join(clusters), "kind").groupBy("kind", "cluster").agg(F.min("doc_id").alias("doc_id"))
+    owners = stage(owners.join(blocks, "cluster"), f"{path}/owners")
+    texts = docs.join(sizing.for_join(owners.select("doc_id").distinct()), "doc_id", "left_semi")
+    found = _named_sets(texts, size).dropDuplicates(["kind"]).join(owners.drop("doc_id"), "kind")
+    own = F.pmod(F.xxhash64("kind"), F.col("blocks")).cast("int")
+    found = found.select("cluster", "kind", "shingles", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    cell = F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("cell")
+    cells = found.select(cell, "kind", "shingles").repartition("cell").sortWithinPartitions("cell", "kind")
+    return cells.mapInArrow(functools.partial(_cell_batches, percent=percent), PAIRS)
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each row of ``docs`` (``doc_id``, ``text``)."""
-    path = work_dir(docs.sparkSession, "jaccard")
-    sets = shingle_sets(docs, size).withColumn("kind", F.xxhash64("n", "shingles"))
-    sets = stage(sets, f"{path}/sets")
+    """``doc_id, n_shingles, component_id`` for each row of ``docs`` (``doc_id``, ``text``); ``percent`` is above 50."""
+    if percent <= 50:
+        raise ValueError("size bands hold similar sets only if percent is above 50")
+    spark = docs.sparkSession
+    path = work_dir(spark, "jaccard")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    sets = stage(_named_sets(docs, size), f"{path}/sets")
+    members = stage(sets.select("doc_id", "n", "kind"), f"{path}/members")
     filled = sets.where("n > 0")
     sign = functools.partial(_signature_batches, common=frequencies(filled), percent=percent)
     kinds = filled.select("kind", "n", "shingles").mapInArrow(
-        sign, "kind bigint, n bigint, band int, rare array<bigint>, bitmap binary"
+        sign, "kind bigint, n bigint, band int, rare array<bigint>, bitmap binary, smaller binary"
     )
-    kinds = stage(kinds.dropDuplicates(["kind"]).withColumn("label", F.col("kind")), f"{path}/signatures")
-
-    tiles = _tiles(kinds, _rare(kinds, F.slice("rare", 1, PROBES)).drop("label"))
-    near = tiles.mapInArrow(functools.partial(_leader_pairs, percent=percent), PAIRS)
-    links = _links(near, filled, percent, f"{path}/first")
-    grouped = stage(_grouped(kinds, links), f"{path}/grouped")
-
-    rare = _rare(grouped, F.col("rare"))
-    shared = rare.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    shared = stage(shared.select("shingle"), f"{path}/shared")
-    open_rows = rare.select("kind", "shingle").join(sizing.for_join(shared), "shingle", "left_semi")
-    rest = _tiles(grouped, open_rows).mapInArrow(functools.partial(_open_pairs, percent=percent), PAIRS)
-    links = links.unionByName(_links(rest, filled, percent, f"{path}/rest"))
-
-    members = _grouped(kinds.select("kind", "label"), links)
-    first = filled.groupBy("kind").agg(F.min("doc_id").alias("first"))
-    named = members.join(first, "kind")
+    kinds = stage(kinds.dropDuplicates(["kind"]), f"{path}/signatures")
+    remove_own_folder(spark, f"{path}/sets")  # by far the largest of the interim tables
+
+    filled = members.where("n > 0")
+    candidates = _tiles(kinds).mapInArrow(functools.partial(_candidate_batches, percent=percent), PAIRS)
+    groups = components(_links(candidates, docs, filled, percent, size, path))
+    labels = groups.select(F.col("node").alias("kind"), "label")
+
+    first = filled.groupBy("kind").agg(F.min(F.nullif("doc_id", F.lit(NO_ID))).alias("first"))
+    named = first.join(labels, "kind", "left").withColumn("label", F.coalesce("label", "kind"))
     least = named.groupBy("label").agg(F.min("first").alias("component_id"))
     named = stage(named.join(least, "label").select("kind", "component_id"), f"{path}/named")
-    alone = sets.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    found = filled.select("doc_id", "n", "kind").join(sizing.for_join(named), "kind")
-    return found.select("doc_id", F.col("n").alias("n_shingles"), "component_id").unionByName(alone)
+    doc_id, size_column = F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("n").alias("n_shingles")
+    alone = members.where("n = 0").select(doc_id, size_column, F.nullif("doc_id", F.lit(NO_ID)).alias("component_id"))
+    return filled.join(sizing.for_join(named), "kind").select(doc_id, size_column, "component_id").unionByName(alone)
