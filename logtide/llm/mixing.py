@@ -136,3 +136,13 @@ def mix(
     return (
         placed.withColumn("epoch", F.explode(epochs)).withColumn("place", _place(seed, F.col("epoch"))).select(*docs.columns, "epoch", "place")
     )
+
+
+def with_order(mixed: DataFrame, id_column: str = "doc_id", seed: int = 7) -> DataFrame:
+    """Rows of ``mix`` that were stored without ``epoch`` and ``place``, with both again.
+
+    A document's rows are its epochs from the first on; the place follows from the id and the epoch.
+    """
+    copies = Window.partitionBy(id_column, F.xxhash64("source", "text")).orderBy(id_column)
+    numbered = mixed.withColumn("epoch", F.row_number().over(copies)).withColumn("block", _block(id_column, seed))
+    return numbered.withColumn("place", _place(seed, F.col("epoch"))).drop("block")

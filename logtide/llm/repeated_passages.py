@@ -32,6 +32,7 @@ empty table gives no rows.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -51,6 +52,7 @@ AUTOMATON_WINDOWS = 100_000
 AUTOMATON_WORDS = 500_000
 # Words stand for single characters in an automaton; these code points are not characters.
 SURROGATES = range(0xD800, 0xE000)
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SEGMENTS = "shard bigint, doc bigint, tag int, at int, n int, words string"
 PLACES = "doc bigint, tag int, at int, n int"
 
@@ -246,10 +248,24 @@ def _locate(batches, window: int) -> Iterator[pa.RecordBatch]:
     yield _places(list(held.later_places()))
 
 
+def _cut(text: bytes, covered: np.ndarray) -> bytes:
+    """``text`` without the covered words and the spacing between them; all else stays as it is."""
+    spans = [m.span() for m in _WORD.finditer(text)]
+    edges = np.flatnonzero(np.diff(covered.astype(np.int8), prepend=0, append=0)).tolist()
+    out, at = [], 0
+    for first, end in zip(edges[::2], edges[1::2], strict=True):
+        lo, hi = spans[first][0], spans[end - 1][1]
+        if text[hi : hi + 1] == b" " and not text[:lo][-1:].strip():
+            hi += 1  # one of the two spaces around the passage
+        out.append(text[at:lo])
+        at = hi
+    return b"".join([*out, text[at:]])
+
+
 def _strip(batches, window: int) -> Iterator[pa.RecordBatch]:
     """Drop the words that the places of a document cover."""
     for batch in slices(batches, "text"):
-        kept, n_words, n_removed = [], [], []
+        kept, rest, n_words, n_removed = [], [], [], []
         rows = zip(raw_texts(batch.column("text")), batch.column("tag").to_pylist(), batch.column("places"), strict=True)
         for text, tag, places in rows:
             words = text.split()
@@ -263,6 +279,7 @@ def _strip(batches, window: int) -> Iterator[pa.RecordBatch]:
             n_words.append(len(words))
             n_removed.append(int(covered.sum()))
             kept.append(b" ".join([w for w, c in zip(words, covered.tolist(), strict=True) if not c] if n_removed[-1] else words))
+            rest.append(_cut(text, covered) if n_removed[-1] else None)
         names = [n for n in batch.schema.names if n not in ("doc", "tag", "places")]
         yield pa.RecordBatch.from_arrays(
             [
@@ -270,18 +287,21 @@ def _strip(batches, window: int) -> Iterator[pa.RecordBatch]:
                 pa.array(kept, pa.binary()).cast(pa.string()),
                 pa.array(n_words, pa.int64()),
                 pa.array(n_removed, pa.int64()),
+                pa.array(rest, pa.binary()).cast(pa.string()),
             ],
-            names=[*names, "kept", "n_words", "n_removed"],
+            names=[*names, "kept", "n_words", "n_removed", "rest"],
         )
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, phrase: int = 8) -> DataFrame:
-    """``docs`` with ``kept`` (the remaining words, joined by one space), ``n_words`` and ``n_removed``.
+    """``docs`` with ``kept`` (the remaining words, joined by one space), ``n_words``, ``n_removed`` and ``rest``.
 
+    ``rest`` is the text with its own spacing and line breaks, less the
+    passages; it is null if nothing was removed.
     Other columns stay; earlier columns with the new or the inner names
     (``doc``, ``tag``, ``places``) are replaced or dropped.
     """
-    inner = ["doc", "tag", "places", "anchors", "popular", "kept", "n_words", "n_removed"]
+    inner = ["doc", "tag", "places", "anchors", "popular", "kept", "n_words", "n_removed", "rest"]
     source = docs.drop(*inner).withColumn("text", F.col("text").cast("string"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema)
     source = source.withColumns({"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))), "tag": F.hash("text")})
@@ -302,5 +322,5 @@ def remove_repeats(docs: DataFrame, window: int = 20, phrase: int = 8) -> DataFr
     places = dealt.mapInArrow(functools.partial(_locate, window=window), PLACES)
     by_document = places.groupBy("doc").agg(F.collect_list(F.struct("tag", "at", "n")).alias("places"))
     return source.join(by_document, "doc", "left").mapInArrow(
-        functools.partial(_strip, window=window), f"{schema}, kept string, n_words bigint, n_removed bigint"
+        functools.partial(_strip, window=window), f"{schema}, kept string, n_words bigint, n_removed bigint, rest string"
     )

@@ -57,8 +57,8 @@ def test_cover_tree_bounds_and_skips(monkeypatch):
     rng = np.random.default_rng(1)
     points = np.floor(np.repeat(rng.normal(0, 200, (20, 5)), 30, axis=0) + rng.normal(0, 5, (600, 5)))
     tree = hard_negatives.CoverTree(np.arange(600), np.zeros(600, dtype=int), points)
-    query = points[0]
-    low, high = tree.bounds(query)
+    points, query = tree.vectors, points[:1]
+    low, high = (side[0] for side in tree.bounds(query))
     scored = 0
 
     def rows_below(node: int) -> np.ndarray:
@@ -66,11 +66,11 @@ def test_cover_tree_bounds_and_skips(monkeypatch):
         return np.concatenate([rows_below(c) for c in part]) if isinstance(part, list) else part
 
     for node, part in enumerate(tree.parts):
-        scores = points[rows_below(node)] @ query
+        scores = points[rows_below(node)] @ query[0]
         assert low[node] <= scores.min() and scores.max() <= high[node]
         scored += 0 if isinstance(part, list) else len(part)
     assert scored == 600
-    best = np.sort(points @ query)[-5:]
+    best = np.sort(points @ query[0])[-5:]
     assert sum(len(rows_below(n)) for n, p in enumerate(tree.parts) if not isinstance(p, list) and high[n] >= best[0]) < 200
 
 
@@ -93,9 +93,9 @@ def texts() -> list[tuple]:
     return [*((i * 3, t) for i, t in enumerate(out)), (None, " ".join(base[0])), (3, out[1])]
 
 
-@pytest.mark.parametrize("probes", [3, 0])
-def test_similar_documents(spark, texts, monkeypatch, probes):
-    monkeypatch.setattr(jaccard_join, "PROBES", probes)
+@pytest.mark.parametrize("cell_sets", [2048, 3])
+def test_similar_documents(spark, texts, monkeypatch, cell_sets):
+    monkeypatch.setattr(jaccard_join, "CELL_SETS", cell_sets)
     sets = []
     for _, text in texts:
         words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
