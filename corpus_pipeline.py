@@ -18,10 +18,24 @@ from logtide.sources import tables
 from logtide.sources.writes import stage
 
 
+# Columns that the operators read. All others travel in one column, so their names cannot clash.
+READ = ["doc_id", "text", "lang", "source"]
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in READ]
+    return docs.select(*READ, F.struct(*others, F.lit(0).alias("end")).alias("others"))
+
+
+def _unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """``found`` with the columns of ``docs``."""
+    return found.select(*[c if c in READ else F.col(f"others.c{i}").alias(c) for i, c in enumerate(docs.columns)])
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the base rules or stand out from their language and source."""
-    measured = stage(quality_rules.with_measures(docs), work_dir(spark, "text-measures"))  # used twice
-    return quality_rules.judge(measured, quality_rules.usual_ranges(measured)).where("kept").select(*docs.columns)
+    measured = stage(quality_rules.with_measures(_packed(docs)), work_dir(spark, "text-measures"))  # used twice
+    return _unpacked(quality_rules.judge(measured, quality_rules.usual_ranges(measured)).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,29 +43,36 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Ids may be null or repeated, so a row is known by its id and a hash of all its columns.
     """
+    packed = _packed(docs)
     named = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("_id")  # the hash tells null from 0
-    keyed = docs.select("*", named, F.xxhash64(F.col("doc_id").isNull(), *docs.columns).alias("_row"))
+    keyed = packed.select("*", named, F.xxhash64(F.col("doc_id").isNull(), *packed.columns).alias("_row"))
     first = simhash.first_rows(keyed, "_row").select(named, "_row")
-    return keyed.join(first, ["_id", "_row"], "left_semi").dropDuplicates(["_id", "_row"]).select(*docs.columns)
+    return _unpacked(keyed.join(first, ["_id", "_row"], "left_semi").dropDuplicates(["_id", "_row"]), docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages of 20 or more words that occur earlier; documents with nothing left go."""
-    stripped = repeated_passages.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept"))
-    changed = stripped.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return changed.select(*docs.columns)
+    """Cut out passages of 20 or more words that occur earlier; documents with nothing left go.
+
+    The rest of a changed text keeps its spacing and line breaks.
+    """
+    stripped = repeated_passages.remove_repeats(_packed(docs)).where("n_removed = 0 or n_removed < n_words")
+    changed = _unpacked(stripped.withColumn("text", F.coalesce("rest", "text")), docs)
+    return changed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of smaller sources, up to one and a half times, for a flatter mix."""
-    return mixing.mix(docs, max_repeats=1.5).select(*docs.columns)
+    return _unpacked(mixing.mix(_packed(docs), max_repeats=1.5), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, with the text that they decode to."""
-    encoded = piece_bpe.encode_documents(docs, tokenizer_file(PIECE_BPE))
-    return encoded.select("doc_id", "lang", "source", "ids", "decoded")
+    """Token ids of each document, with the text that they decode to.
+
+    Sorted by ``epoch`` and ``place``, the rows are in the order of the mix.
+    """
+    ordered = mixing.with_order(docs.select(*READ))
+    encoded = piece_bpe.encode_documents(ordered, tokenizer_file(PIECE_BPE))
+    return encoded.select("doc_id", "lang", "source", "epoch", "place", "ids", "decoded")
 
 
 STAGES = [
