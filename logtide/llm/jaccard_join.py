@@ -261,9 +261,10 @@ def _candidate_batches(batches, percent: int) -> Iterator[pa.RecordBatch]:
 
 def _tiles(signatures: DataFrame) -> DataFrame:
     """The sets under each of their rarest shingles that others have too, by size band."""
-    rare = signatures.select("kind", F.explode("rare").alias("shingle"))
+    # Counting and joining need the same partitioning, so the shingles are shuffled once.
+    rare = signatures.select("kind", F.explode("rare").alias("shingle")).repartition("shingle")
     shared = rare.groupBy("shingle").count().where("count > 1").select("shingle")
-    filed = rare.join(sizing.for_join(shared), "shingle", "left_semi")
+    filed = rare.join(shared.hint("merge"), "shingle", "left_semi")
     filed = filed.join(signatures.select("kind", "n", "band", "bitmap", "smaller"), "kind")
     own, below = F.struct("band", "bitmap"), F.struct((F.col("band") - 1).alias("band"), F.col("smaller").alias("bitmap"))
     banded = filed.select("shingle", "n", "kind", F.inline(F.array(own, below))).where(F.octet_length("bitmap") > 0)
@@ -303,6 +304,8 @@ def _links(candidates: DataFrame, docs: DataFrame, members: DataFrame, percent:
 
     The sets are made again, from one document for each.
     """
+    # Most tasks find the same smallest set of a group, so few different links remain.
+    candidates = stage(candidates.distinct(), f"{path}/candidates")
     clusters = components(candidates).select(F.col("node").alias("kind"), F.col("label").alias("cluster"))
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("kind") / CELL_SETS).cast("int").alias("blocks"))
     owners = members.join(sizing.for_join(clusters), "kind").groupBy("kind", "cluster").agg(F.min("doc_id").alias("doc_id"))
