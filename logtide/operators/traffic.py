@@ -1,4 +1,4 @@
-"""Analyses of the cleaned hits beyond the daily figures: traffic by hour and page, returning visitors, unusual days."""
+"""Analyses of the cleaned hits beyond the daily figures: traffic by hour and page, returning visitors, peaks, unusual days."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtide.functions import urls
+from logtide.functions import dates, urls
 
 DIMENSIONS = ("logdate", "hour", "page")
 # Log2 of the registers in a day's address sketch: 16 KB a day, with a standard error below 1%.
@@ -109,6 +109,30 @@ def busiest_pages(hits: DataFrame, pages: int = 100) -> DataFrame:
     return top.select("logdate", F.inline("top").alias("url", "hits"))
 
 
+def request_peaks(hits: DataFrame, span: int = 600) -> DataFrame:
+    """``ip, peak_hits, peak_start``: the most hits of each address within any ``span`` seconds.
+
+    A span may begin at any second and leaves out its end. ``peak_start`` is
+    the time of the first hit in the fullest span, the earliest if there are
+    several. Copies of a row (same file and line number) count once; hits
+    without an address are left out.
+
+    Hits are first counted per address and second. Spans that begin within
+    one stretch of ``span`` seconds need only that stretch and the next one,
+    so each is counted by itself, however busy the address is.
+    """
+    second = dates.wall_seconds(F.col("time")).alias("second")
+    counted = hits.where(F.col("ip").isNotNull()).groupBy("ip", "time", second).agg(
+        F.count_distinct("file", "line_no").alias("hits")
+    )
+    stretch = F.floor(F.col("second") / span)
+    shared = counted.withColumn("own", stretch).withColumn("stretch", F.explode(F.array(F.col("own"), F.col("own") - 1)))
+    ahead = Window.partitionBy("ip", "stretch").orderBy("second").rangeBetween(Window.currentRow, span - 1)
+    spans = shared.withColumn("n", F.sum("hits").over(ahead)).where(F.col("own") == F.col("stretch"))
+    best = spans.groupBy("ip").agg(F.max(F.struct("n", -F.col("second"), "time")).alias("best"))
+    return best.select("ip", F.col("best.n").alias("peak_hits"), F.col("best.time").alias("peak_start"))
+
+
 def unusual_days(report: DataFrame, share: float = 0.2) -> DataFrame:
     """``logdate, figure, value, usual, unusual``: daily figures against the median of the same weekday.
 

@@ -372,3 +372,30 @@ SELECT logdate, figure, value, usual, 5 * abs(value - usual) > usual AS unusual
 
 BUSIEST_PAGES_SQL = _ACCESS + """
 SELECT logdate, url, count(*) AS hits FROM hits GROUP BY logdate, url"""
+
+REQUEST_PEAKS_SQL = _ACCESS + """
+, once AS (
+  SELECT DISTINCT file, line_no, ip, "time", epoch(strptime("time", '%Y%m%d%H%M%S'))::BIGINT AS _at FROM hits WHERE ip IS NOT NULL
+), ahead AS (
+  SELECT ip, "time", count(*) OVER (PARTITION BY ip ORDER BY _at RANGE BETWEEN CURRENT ROW AND 599 FOLLOWING) AS n FROM once
+), best AS (SELECT *, max(n) OVER (PARTITION BY ip) AS most FROM ahead)
+SELECT ip, n AS peak_hits, min("time") AS peak_start FROM best WHERE n = most GROUP BY ip, n"""
+
+LOG_ARRIVALS_SQL = """
+WITH named AS (
+  SELECT left(file, length(file) - 27) AS server, strptime(substr(file, length(file) - 18, 10), '%Y_%m_%d')::DATE AS day,
+         substr(file, length(file) - 7, 2) AS hour, arrived_at
+  FROM spool_lines
+  WHERE regexp_matches(file, '._access_[0-9]{4}_[0-9]{2}_[0-9]{2}_([01][0-9]|2[0-3])00[.]log$')
+    AND try_strptime(substr(file, length(file) - 18, 10), '%Y_%m_%d') IS NOT NULL
+), expected AS (
+  SELECT server, day::DATE AS day, h
+  FROM (SELECT DISTINCT server FROM named),
+       (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM named), range(24) t(h)
+)
+SELECT e.server, strftime(e.day, '%Y_%m_%d') AS logdate,
+       coalesce(string_agg(DISTINCT lpad(h::VARCHAR, 2, '0'), ',' ORDER BY lpad(h::VARCHAR, 2, '0')) FILTER (WHERE hour IS NULL), '')
+         AS missing_hours,
+       CASE WHEN count(*) FILTER (WHERE hour IS NULL) = 0 THEN max(arrived_at) END AS complete_at
+FROM expected e LEFT JOIN named n ON n.server = e.server AND n.day = e.day AND n.hour::INT = h
+GROUP BY e.server, e.day"""

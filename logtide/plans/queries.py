@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions import dates
-from logtide.operators import clean, detail, kpis, lookup, networks, order, parse, traffic, visits
+from logtide.operators import arrivals, clean, detail, kpis, lookup, networks, order, parse, patterns, traffic, visits
 from logtide.plans import jobs
 from logtide.session import work_dir
 from logtide.sources import detail_store, summary_files, tables
@@ -355,6 +355,23 @@ def unusual_days_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.unusual_days(_summary(spark, tables_dir))
 
 
+def request_peaks_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most requests of each address within any ten minutes, to spot crawlers and to choose rate limits."""
+    return traffic.request_peaks(_hits(spark, tables_dir))
+
+
+def reject_patterns_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recurring formats among the rejected lines, with a count and an example each."""
+    rejects = parse.rejected_lines(tables.access_lines(spark, tables_dir))
+    return patterns.line_patterns(stage(patterns.line_cells(rejects), work_dir(spark, "line-cells")))
+
+
+def check_log_arrivals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server and log day: the hourly files that never arrived, and when the day was complete."""
+    files = arrivals.hourly_files(tables.spool_lines(spark, tables_dir))
+    return arrivals.log_arrivals(stage(files, work_dir(spark, "hourly-files")))
+
+
 # Streaming source metadata --------------------------------------------------
 
 
