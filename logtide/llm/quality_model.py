@@ -9,9 +9,10 @@ that into a probability, whose temperature is calibrated on training texts the
 network has not seen.
 
 Training uses at most ``max_rows`` labelled documents, chosen by a hash of
-their id, and at most ``MAX_WORDS`` words; both bound the model and what
-reaches the driver. Scoring reads every whole text where it lies, without a
-shuffle.
+their id, and at most ``MAX_WORDS`` words. Their texts stay in tasks, however
+long they are: what reaches the driver is one row per word of the model and
+one row of features per document. Scoring reads every whole text where it
+lies, without a shuffle.
 
 Defined cases: null texts count as empty and are scored like any other. Rows
 with equal ids are scored one by one. Null labels are ignored; without any
@@ -30,20 +31,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.text_batches import raw_texts, slices
+from logtide.llm.text_batches import lists, raw_texts, slices
+from logtide.session import work_dir
+from logtide.sources.writes import stage
 
 SIZE = 32
 INDEX_ROWS = 1 << 15
 NEAR = 2
 MAX_WORDS = 20_000
+MIN_COUNT = 5  # rarer words would have a context in the training texts only
 HIDDEN = 32
+TEXT_BYTES = 1 << 20  # of texts handled at once in a task
+UNIT = np.float32((0.2 * SIZE) ** -0.5)  # the length of an entry of the index vectors that is not zero
 
 
 @functools.cache
 def _index_vectors() -> np.ndarray:
     """Sparse vectors of -1, 0 and 1, the same in every process."""
     draws = np.random.default_rng(0).random((INDEX_ROWS, SIZE))
-    return ((draws > 0.9).astype(np.float32) - (draws < 0.1)) / np.sqrt(0.2 * SIZE, dtype=np.float32)
+    return ((draws > 0.9).astype(np.float32) - (draws < 0.1)) * UNIT
 
 
 @dataclass
@@ -69,26 +75,49 @@ class WordVectors:
         return whole, out
 
 
-def learn_words(documents: list[bytes]) -> WordVectors:
-    """Context vectors of the most frequent words of the training texts."""
+NO_WORDS = WordVectors(np.zeros(0, dtype=np.uint64), np.zeros((0, SIZE), dtype=np.float32))
+SUMS = [f"c{i}" for i in range(SIZE)]
+
+
+def context_sums(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, counts, sums) of the distinct words: the sums of their neighbours' index vectors, in whole units.
+
+    Whole numbers add up to the same sums in any order, so a repeated task
+    changes nothing.
+    """
     split = [t.split() for t in documents]
     words = [w for d in split for w in d]
     if not words:
-        return WordVectors(np.zeros(0, dtype=np.uint64), np.zeros((0, SIZE), dtype=np.float32))
+        return NO_WORDS.known, np.zeros(0, dtype=np.int64), np.zeros((0, SIZE), dtype=np.int64)
     document = np.repeat(np.arange(len(split)), [len(d) for d in split])
     codes, distinct = pd.factorize(np.array(words, dtype=object))
-    hashes, vectors = WordVectors(np.zeros(0, dtype=np.uint64), np.zeros((0, SIZE))).vectors(distinct)
-    context = np.zeros((len(distinct), SIZE), dtype=np.float32)
+    hashes, vectors = NO_WORDS.vectors(distinct)
+    units = np.rint(vectors / UNIT)
+    sums = np.zeros((len(distinct), SIZE), dtype=np.int64)
     for step in range(1, NEAR + 1):
         near = document[step:] == document[:-step]
         left, right = codes[:-step][near], codes[step:][near]
         for column in range(SIZE):
-            context[:, column] += np.bincount(left, weights=vectors[right, column], minlength=len(distinct))
-            context[:, column] += np.bincount(right, weights=vectors[left, column], minlength=len(distinct))
-    often = np.argsort(-np.bincount(codes), kind="stable")[:MAX_WORDS]
-    often = often[np.argsort(hashes[often])]
-    norms = np.linalg.norm(context[often], axis=1, keepdims=True)
-    return WordVectors(hashes[often], context[often] / np.maximum(norms, 1e-6))
+            sums[:, column] += np.bincount(left, weights=units[right, column], minlength=len(distinct)).astype(np.int64)
+            sums[:, column] += np.bincount(right, weights=units[left, column], minlength=len(distinct)).astype(np.int64)
+    return hashes, np.bincount(codes), sums
+
+
+def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text", TEXT_BYTES):
+        hashes, counts, sums = context_sums(raw_texts(batch.column("text")))
+        columns = [hashes.view(np.int64), counts, *sums.T]
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=["word", "n", *SUMS])
+
+
+def learn_words(sample: DataFrame) -> WordVectors:
+    """Context vectors of the ``MAX_WORDS`` most frequent words of the column ``text``, found ``MIN_COUNT`` times or more."""
+    parts = sample.select("text").mapInArrow(_context_sums, ", ".join(f"{c} bigint" for c in ["word", "n", *SUMS]))
+    words = parts.groupBy("word").agg(*[F.sum(c).alias(c) for c in ["n", *SUMS]])
+    often = words.where(F.col("n") >= MIN_COUNT).orderBy(F.desc("n"), "word").limit(MAX_WORDS).toPandas()
+    known = often["word"].to_numpy(dtype=np.int64).view(np.uint64)
+    order, context = np.argsort(known), often[SUMS].to_numpy(dtype=np.float32)
+    return WordVectors(known[order], (context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-6))[order])
 
 
 def pool(words: WordVectors, documents: list[bytes]) -> np.ndarray:
@@ -176,18 +205,27 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows:
     """Fit a model on ``docs`` (``doc_id``, ``text``) with 0/1 ``labels`` (``doc_id``, ``label``)."""
     chosen = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("y"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    sample = rows.select("text", "y").toPandas()
-    texts = [(t or "").encode() for t in sample["text"]]
-    words = learn_words(texts)
-    if not texts:
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = rows.select(F.xxhash64("doc_id").alias("place"), F.col("text").cast("string").alias("text"), F.col("y").cast("double").alias("y"))
+    sample = stage(rows, work_dir(docs.sparkSession, "labelled-sample"))  # read for the words, then for the features
+    words = learn_words(sample)
+    found = sample.mapInArrow(functools.partial(_features, words=words), "place bigint, y double, x array<float>").toPandas()
+    if found.empty:
         return QualityModel(words, None)
-    features = np.concatenate([pool(words, texts[i : i + 500]) for i in range(0, len(texts), 500)])
-    return QualityModel(words, train_network(features, sample["y"].to_numpy(dtype=np.float64)))
+    x, y = np.array(found["x"].tolist(), dtype=np.float32), found["y"].to_numpy()
+    order = np.lexsort([*x.T, y, found["place"]])  # the same in every run, also for repeated ids
+    return QualityModel(words, train_network(x[order], y[order]))
+
+
+def _features(batches: Iterator[pa.RecordBatch], words: WordVectors) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text", TEXT_BYTES):
+        x = pool(words, raw_texts(batch.column("text")))
+        features = lists(x.ravel(), np.full(len(x), x.shape[1]), pa.float32())
+        yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("y"), features], names=["place", "y", "x"])
 
 
 def _score(batches, model: QualityModel) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 1 << 20):
+    for batch in slices(batches, "text", TEXT_BYTES):
         scores = model.score(raw_texts(batch.column("text")))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
 

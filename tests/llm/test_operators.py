@@ -196,6 +196,25 @@ def test_quality_model_learns(spark):
     scores = {r.doc_id: r.score for r in quality_model.score_documents(table, quality_model.train(table, labels)).collect()}
     assert all((scores[i] > 0.5) == (i < 200) for i in range(0, 400, 4))
     assert quality_model.train(table, labels.limit(0)).score([b"x", b""]).tolist() == [0.5, 0.5]
+    assert quality_model.score_documents(table.limit(0), quality_model.train(table.limit(0), labels)).count() == 0
+
+
+def test_quality_model_words_do_not_depend_on_the_split(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(["a", "bb", "été", "x1", "the"]) for _ in range(n)) for n in (0, 1, 2, 3, 50, 200_000)] + [None]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    one, many = (quality_model.learn_words(table.repartition(n)) for n in (1, 5))
+    assert (one.known == many.known).all() and (one.context == many.context).all()
+    near: dict[str, np.ndarray] = {}
+    vector = {w: quality_model.NO_WORDS.vectors(np.array([w.encode()], dtype=object)) for t in texts for w in set((t or "").split())}
+    for t in texts:
+        words = (t or "").split()
+        for i, w in enumerate(words):
+            for other in words[max(0, i - 2) : i] + words[i + 1 : i + 3]:
+                near[w] = near.get(w, 0) + vector[other][1][0].astype(np.float64)
+    for w, total in near.items():
+        at = one.known.tolist().index(int(vector[w][0][0]))
+        assert np.allclose(one.context[at], total / np.linalg.norm(total), atol=1e-3)
 
 
 def test_top_k(spark):
