@@ -43,6 +43,14 @@ def wall_seconds(text: Column) -> Column:
     return day.cast("long") * 86400 + hour * 3600 + minute * 60 + second
 
 
+def wall_time(second: Column) -> Column:
+    """The ``yyyyMMddHHmmss`` time that ``wall_seconds`` turned into ``second``."""
+    day, rest = F.date_from_unix_date(F.floor(second / 86400).cast("int")), F.pmod(second, F.lit(86400))
+    date = (F.year(day) * 10000 + F.month(day) * 100 + F.day(day)).cast("long")
+    clock = F.floor(rest / 3600) * 10000 + F.floor(rest / 60) % 60 * 100 + rest % 60
+    return F.lpad((date * 1000000 + clock).cast("string"), 14, "0")
+
+
 def previous_day_label(run_at: Column) -> Column:
     """Log day a run reports on: the calendar day before its date, ``yyyy_MM_dd``.
 

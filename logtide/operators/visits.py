@@ -3,8 +3,8 @@
 A hit belongs to a new visit when it comes ``pause`` seconds or more after the
 address's previous hit. Two hits within one slot of that length, counted from
 midnight, are always closer than that. So hits are first reduced to one row per
-address and slot, partly before the shuffle, and only these rows are put in
-order. An address that makes a third of all hits leaves a few dozen rows a day.
+address and slot, and only these rows are put in order. An address that makes a
+third of all hits leaves a few dozen rows a day.
 
 Hits are ordered by their own time, then file and line number.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logtide.functions import dates, urls
@@ -29,30 +29,43 @@ def _slotted(hits: DataFrame, pause: int) -> DataFrame:
     return named.withColumn("slot", F.floor(F.col("second") / pause))
 
 
-def _with_visit(slots: DataFrame, pause: int) -> DataFrame:
-    """Slots (``ip, slot, first, last``, the latter led by their second) with the second in which their visit begins."""
-    order = Window.partitionBy("ip").orderBy("slot")
-    follows = F.col("first.second") - F.lag("last.second").over(order) < pause
-    begins = F.when(F.coalesce(follows, F.lit(False)), None).otherwise(F.col("first.second"))
-    return slots.withColumn("_begins", begins).withColumn("visit", F.max("_begins").over(order)).drop("_begins")
+def _begins(order: WindowSpec, pause: int) -> Column:
+    """Whether a visit begins with a slot: it is the address's first, or its ``first`` second follows a pause."""
+    return F.coalesce(F.col("first") - F.lag("last").over(order) >= pause, F.lit(True))
 
 
 def visits(hits: DataFrame, pause: int = PAUSE) -> DataFrame:
-    """One row per visit: ``ip, start_time, end_time, hits, entry_url, exit_url``."""
-    place = F.struct("second", "file", "line_no", "time", "url")
-    slots = _slotted(hits, pause).groupBy("ip", "slot").agg(
+    """One row per visit: ``ip, start_time, end_time, hits, entry_url, exit_url``.
+
+    Slots are sorted once. In that order, a visit's last slot takes over what
+    its first slot set aside, so the slots are not sorted again by visit. They
+    carry no more than that needs, and a single hit's URL only once.
+    """
+    place = F.struct("second", "file", "line_no", "url")
+    slots = _slotted(hits, pause).repartition("ip", "slot").groupBy("ip", "slot").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("hits")
     )
-    found = _with_visit(slots, pause).groupBy("ip", "visit").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("hits").alias("hits")
-    )
-    return found.select(
+    slots = slots.select(
         "ip",
-        F.col("first.time").alias("start_time"),
-        F.col("last.time").alias("end_time"),
+        "slot",
         "hits",
+        F.col("first.second").alias("first"),
+        F.col("last.second").alias("last"),
         F.col("first.url").alias("entry_url"),
-        F.col("last.url").alias("exit_url"),
+        F.when(F.col("hits") > 1, F.col("last.url")).alias("exit_url"),
+    )
+    order = Window.partitionBy("ip").orderBy("slot")
+    ends = F.coalesce(F.lead("first").over(order) - F.col("last") >= pause, F.lit(True))
+    placed = slots.withColumns({"begins": _begins(order, pause), "ends": ends, "total": F.sum("hits").over(order)})
+    start = F.when(F.col("begins"), F.struct("first", "entry_url", (F.col("total") - F.col("hits")).alias("earlier")))
+    found = placed.withColumn("start", F.last(start, ignorenulls=True).over(order)).where("ends")
+    return found.select(
+        "ip",
+        dates.wall_time(F.col("start.first")).alias("start_time"),
+        dates.wall_time(F.col("last")).alias("end_time"),
+        (F.col("total") - F.col("start.earlier")).alias("hits"),
+        F.col("start.entry_url").alias("entry_url"),
+        F.when(F.col("hits") > 1, F.col("exit_url")).otherwise(F.col("entry_url")).alias("exit_url"),
     )
 
 
@@ -85,12 +98,15 @@ def step_reach(hits: DataFrame, steps: Sequence[str] = REGISTRATION_PATH, pause:
     seconds = seconds.select("ip", "slot", "second", F.when(F.size("found") > 0, F.array(*after)).alias("after"))
     step = F.when(F.col("after").isNotNull(), F.struct("second", "after"))
     slots = seconds.groupBy("ip", "slot").agg(
-        F.struct(F.min("second").alias("second")).alias("first"),
-        F.struct(F.max("second").alias("second")).alias("last"),
+        F.min("second").alias("first"),
+        F.max("second").alias("last"),
         F.transform(F.array_sort(F.collect_list(step)), lambda s: s.after).alias("moves"),
     )
     slots = slots.withColumn("after", F.array(*[_walked(F.col("moves"), k) for k in range(n + 1)])).drop("moves")
-    walks = _with_visit(slots, pause).groupBy("ip", "visit").agg(F.collect_list(F.struct("slot", "after")).alias("moves"))
+    order = Window.partitionBy("ip").orderBy("slot")
+    slots = slots.withColumn("begun", F.when(_begins(order, pause), F.col("first")))
+    slots = slots.withColumn("visit", F.max("begun").over(order))
+    walks = slots.groupBy("ip", "visit").agg(F.collect_list(F.struct("slot", "after")).alias("moves"))
     reached = walks.select(
         "ip",
         F.date_format(F.date_from_unix_date(F.floor(F.col("visit") / 86400).cast("int")), "yyyyMMdd").alias("day"),

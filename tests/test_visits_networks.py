@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from logtide.functions import dates
 from logtide.operators import networks, traffic, visits
 from logtide.plans import duckdb_sql as sql
 from logtide.plans import queries as q
@@ -57,6 +58,19 @@ def test_visits(spark, hits):
     assert sorted_rows(got) == sorted_rows(want)
 
 
+def test_visits_sort_once_per_shuffle(spark, hits, capsys):
+    """Each further sort of a task's rows holds them in memory once more."""
+    visits.visits(spark.createDataFrame(hits, HITS)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("- Sort [") == plan.count("- Exchange ") == 2
+
+
+def test_wall_time_reverses_wall_seconds(spark):
+    times = ["20250309023000", "00010101000000", "00040229235959", "99991231235959", "19691231235959", "19700101000000", None]
+    rows = spark.createDataFrame([(t,) for t in times], "time string")
+    assert [r[0] for r in rows.select(dates.wall_time(dates.wall_seconds(F.col("time")))).collect()] == times
+
+
 def test_steps_in_order(spark, hits):
     reached = Counter()
     ips = defaultdict(set)
