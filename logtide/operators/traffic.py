traffic_cube: find each address's rows by order instead of grouping all subtotals by address

Symptom: traffic_cube spilled 1,405 MB to disk on an 824 MB access log (25 million lines, 8 cores sharing a 4 GB heap).
Evidence: Every row was copied for eight subtotals and then grouped by address again, so one task held up to 517 MB of hash tables, and 1,194 of 1,574 MB shuffled came from those copies.
Fix: Rows are now put in order by address once for the pages and once for all pages together; neighbours show which row counts an address, and the copies are grouped by subtotal only, in partitions that are not merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 884 -> 553 s, shuffle 1.90 -> 1.27 GB, spill 0.92 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 872 -> 302 MB; at 6 GB of input CPU 4241 -> 2042 s, shuffle 11.35 -> 7.46 GB, spill 6.34 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 96 -> 27 s, peak JVM execution memory of a task 2047 -> 872 MB; with hot keys, at 1 GB of input CPU 831 -> 557 s, shuffle 1.90 -> 1.27 GB, spill 0.92 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 872 -> 302 MB.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +17,8 @@ def traffic_cube(hits: DataFrame) -> DataFrame:
     """The four daily figures by log day, hour and page, with all subtotals.
 
     A null dimension means all its values. Hits are first counted per cell and
-    address, so a busy address is small before the subtotals multiply the
-    rows; each subtotal then counts an address once.
+    address, so a busy address leaves at most one row per hour and page. The
+    subtotals over all pages start from fewer rows, one per hour and address.
     """
     cells = hits.select(
         "logdate",
@@ -30,22 +28,51 @@ def traffic_cube(hits: DataFrame) -> DataFrame:
         urls.is_registration(F.col("url"), urls.REGISTRATION_MARKER).cast("long").alias("r"),
     )
     counted = cells.groupBy(*DIMENSIONS, "key_ip").agg(F.count("*").alias("n"), F.sum("r").alias("r"))
-    sets = [[*c, "key_ip"] for k in range(len(DIMENSIONS) + 1) for c in combinations(DIMENSIONS, k)]
-    by_address = counted.groupingSets(sets, *DIMENSIONS, "key_ip").agg(
-        F.grouping_id().alias("subset"), F.sum("n").alias("n"), F.sum("r").alias("r")
-    )
+    all_pages = counted.groupBy("logdate", "hour", "key_ip").agg(F.sum("n").alias("n"), F.sum("r").alias("r"))
+    parts = _time_subtotals(counted, "page").unionByName(_time_subtotals(all_pages), allowMissingColumns=True)
     return (
-        by_address.groupBy("subset", *DIMENSIONS)
+        parts.groupBy("subset", *DIMENSIONS)
         .agg(
             F.sum("n").alias("pv"),
             F.sum("r").alias("reguser"),
-            F.count("key_ip").alias("ip"),
-            F.count_if((F.col("n") == 1) & F.col("key_ip").isNotNull()).alias("jumper"),
+            F.count("single").alias("ip"),
+            F.count_if("single").alias("jumper"),
         )
         .drop("subset")
     )
 
 
+def _time_subtotals(counted: DataFrame, *keys: str) -> DataFrame:
+    """``counted`` (a row per log day, hour, ``keys`` and address) once for each subtotal by log day and hour.
+
+    In each subtotal one row stands for its address: there, ``single`` says
+    whether the address has one hit only; in its other rows it is null. The rows
+    of an address are put in order to find that, which takes less memory than
+    to group the multiplied rows by address.
+
+    Sorted rows take several times their shuffled size. So the partitions are
+    as many as the session allows, and small ones are not merged.
+    """
+    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marked = counted.repartition(partitions, *keys, "key_ip")
+    known, once = F.col("key_ip").isNotNull(), F.col("n") == 1
+    singles = {("logdate", "hour"): F.when(known, once)}
+    for dims, rest in (((), ("logdate", "hour")), (("logdate",), ("hour",)), (("hour",), ("logdate",))):
+        order = Window.partitionBy(*keys, "key_ip", *dims).orderBy(*rest)
+        first, last = F.lag("n").over(order).isNull(), F.lead("n").over(order).isNull()
+        name = "_".join(("single", *dims))
+        marked, singles[dims] = marked.withColumn(name, F.when(known & first, once & last)), F.col(name)
+    rows = [
+        F.struct(
+            F.lit(len(keys) * len(singles) + i).alias("subset"),
+            *[(F.col(d) if d in dims else F.lit(None).cast("string")).alias(d) for d in ("logdate", "hour")],
+            single.alias("single"),
+        )
+        for i, (dims, single) in enumerate(singles.items())
+    ]
+    return marked.select(*keys, "n", "r", F.inline(F.array(*rows)))
+
+
 def visitor_retention(counts: DataFrame) -> DataFrame:
     """``first_day, logdate, visitors`` from the hits per log day and address (``kpis.address_counts``).
 
