request_peaks: shuffle the hits once, and copy only the seconds that two stretches share

Symptom: request_peaks shuffled 1,873 MB for an 824 MB access log (25 million lines), and 185 MB for a log of 52 MB.
Evidence: Half of it (940 MB) were counts that all went to two stretches of ten minutes; before that, hits were shuffled by line to drop copies and again by second to count them.
Fix: Hits are shuffled once, by address and second, where copies are neighbours in order; stretches last an hour, so only the first ten minutes go to two of them, and rows no longer carry the time as text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 549 -> 471 s, shuffle 2.08 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 2274 -> 1676 s, shuffle 12.73 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.22 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 625 -> 340 s, shuffle 2.08 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -11,6 +11,8 @@ DIMENSIONS = ("logdate", "hour", "page")
 # Log2 of the registers in a day's address sketch: 16 KB a day, with a standard error below 1%.
 SKETCH_SIZE = 14
 TRACKED_PAGES = 49_152
+# Longer stretches share fewer seconds with their neighbours, but put more rows of an address together.
+SPANS_PER_STRETCH = 6
 
 
 def traffic_cube(hits: DataFrame) -> DataFrame:
@@ -144,20 +146,33 @@ def request_peaks(hits: DataFrame, span: int = 600) -> DataFrame:
     several. Copies of a row (same file and line number) count once; hits
     without an address are left out.
 
-    Hits are first counted per address and second. Spans that begin within
-    one stretch of ``span`` seconds need only that stretch and the next one,
-    so each is counted by itself, however busy the address is.
+    Hits are first counted per address and second. Spans that begin within one
+    stretch, ``SPANS_PER_STRETCH`` times as long, need only that stretch and the
+    first seconds of the next one. So each stretch is counted by itself,
+    however busy the address is, and only those seconds go to two stretches.
     """
-    second = dates.wall_seconds(F.col("time")).alias("second")
-    counted = hits.where(F.col("ip").isNotNull()).groupBy("ip", "time", second).agg(
-        F.count_distinct("file", "line_no").alias("hits")
-    )
-    stretch = F.floor(F.col("second") / span)
-    shared = counted.withColumn("own", stretch).withColumn("stretch", F.explode(F.array(F.col("own"), F.col("own") - 1)))
+    counted = _hits_per_second(hits.where(F.col("ip").isNotNull()))
+    length = span * SPANS_PER_STRETCH
+    own, reached = F.floor(F.col("second") / length), F.floor((F.col("second") - span + 1) / length)
+    shared = counted.withColumn("stretch", F.explode(F.array_distinct(F.array(own, reached))))
     ahead = Window.partitionBy("ip", "stretch").orderBy("second").rangeBetween(Window.currentRow, span - 1)
-    spans = shared.withColumn("n", F.sum("hits").over(ahead)).where(F.col("own") == F.col("stretch"))
-    best = spans.groupBy("ip").agg(F.max(F.struct("n", -F.col("second"), "time")).alias("best"))
-    return best.select("ip", F.col("best.n").alias("peak_hits"), F.col("best.time").alias("peak_start"))
+    spans = shared.withColumn("n", F.sum("hits").over(ahead)).where(own == F.col("stretch"))
+    best = spans.groupBy("ip").agg(F.max(F.struct("n", (-F.col("second")).alias("before"))).alias("best"))
+    return best.select("ip", F.col("best.n").alias("peak_hits"), dates.wall_time(-F.col("best.before")).alias("peak_start"))
+
+
+def _hits_per_second(hits: DataFrame) -> DataFrame:
+    """``ip, second, hits``: copies of a row count once, and rows without a file or line number do not count.
+
+    In order, copies are neighbours, and the last row of a second has its full
+    count. So the hits are shuffled once, not first by line and then by second.
+    """
+    placed = hits.select("ip", dates.wall_seconds(F.col("time")).alias("second"), "file", "line_no")
+    order = Window.partitionBy("ip", "second").orderBy("file", "line_no")
+    copy = F.lag("file").over(order).eqNullSafe(F.col("file")) & F.lag("line_no").over(order).eqNullSafe(F.col("line_no"))
+    counts = F.col("file").isNotNull() & F.col("line_no").isNotNull() & ~copy
+    marked = placed.withColumns({"counts": counts, "last": F.lead("ip").over(order).isNull()})
+    return marked.withColumn("hits", F.count_if("counts").over(order)).where("last").select("ip", "second", "hits")
 
 
 def unusual_days(report: DataFrame, share: float = 0.2) -> DataFrame:

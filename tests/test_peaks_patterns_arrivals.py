@@ -34,6 +34,40 @@ def test_request_peaks(spark):
     assert traffic.request_peaks(table.limit(0)).count() == 0
 
 
+def test_request_peaks_of_odd_rows(spark):
+    rows = [
+        ("f", 1, "edge", "20250301095959"),  # the spans of an hour reach into the next one
+        ("f", 2, "edge", "20250301100000"),
+        ("f", 3, "edge", "20250301100958"),
+        ("f", 4, "edge", "20250301100959"),
+        ("f", 1, "copies", "20250301100000"),
+        ("g", 1, "copies", "20250301100000"),
+        ("f", 1, "copies", "20250301100000"),
+        ("f", None, "part", "20250301100000"),
+        (None, 1, "part", "20250301100001"),
+        ("f", 5, "part", "20250301120000"),
+        (None, None, "unplaced", "20250301100000"),
+        ("f", 6, "untimed", None),
+        ("f", 7, "old", "19691231235959"),
+        ("f", 8, "old", "19700101000000"),
+    ]
+    found = traffic.request_peaks(spark.createDataFrame(rows, "file string, line_no bigint, ip string, time string"))
+    assert sorted_rows(found.collect()) == [
+        ("copies", 2, "20250301100000"),
+        ("edge", 3, "20250301095959"),
+        ("old", 2, "19691231235959"),
+        ("part", 1, "20250301120000"),
+        ("unplaced", 0, "20250301100000"),
+    ]
+
+
+def test_request_peaks_shuffles_hits_once(spark):
+    hits = spark.createDataFrame([("f", 1, "a", "20250301095959")], "file string, line_no bigint, ip string, time string")
+    plan = traffic.request_peaks(hits)._jdf.queryExecution().executedPlan().toString()
+    keys = [re.sub(r"#\d+L?", "", k) for k in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]
+    assert keys == ["ip", "ip, stretch", "ip, second"]
+
+
 def _fits(pattern: str, tokens: list[str]) -> bool:
     parts = pattern.split(" ") if pattern else []
     return len(parts) == len(tokens) and all(p in ("<*>", t) for p, t in zip(parts, tokens, strict=True))
